@@ -59,17 +59,19 @@ def _block_top_k(k: int):
                 ci = np.asarray(c_ids, dtype=np.int64)
                 qm = np.vstack([np.asarray(v, dtype=np.float64) for v in q_vecs])
                 cm = np.vstack([np.asarray(v, dtype=np.float64) for v in c_vecs])
-                scores = qm @ cm.T
-                # Best first, lowest candidate id on ties: sort by (-score, id) per query.
                 by_id = np.argsort(ci, kind="stable")
-                s_sorted = scores[:, by_id]
+                ci, cm = ci[by_id], cm[by_id]
+                scores = qm @ cm.T
                 keep = min(k, len(ci))
-                order = np.argsort(-s_sorted, axis=1, kind="stable")[:, :keep]
-                top_scores = np.take_along_axis(s_sorted, order, axis=1)
-                top_ids = ci[by_id][order]
-                out_q.append(np.repeat(qi, keep))
-                out_c.append(top_ids.ravel())
-                out_s.append(top_scores.ravel())
+                # The keep-th best score of each query; every candidate at least as good is
+                # kept, then sorted by (-score, id), so ties at the cut go to the lowest ids.
+                kth = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
+                for row in range(len(qi)):
+                    cand = np.flatnonzero(scores[row] >= kth[row])
+                    best = cand[np.argsort(-scores[row, cand], kind="stable")[:keep]]
+                    out_q.append(np.full(keep, qi[row]))
+                    out_c.append(ci[best])
+                    out_s.append(scores[row, best])
             if out_q:
                 yield pd.DataFrame({"query_id": np.concatenate(out_q), "candidate_id": np.concatenate(out_c),
                                     "score": np.concatenate(out_s)})

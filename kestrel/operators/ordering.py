@@ -1,10 +1,17 @@
-"""Global positions in a sort order, computed without a single-task window.
+"""Positions in a sort order, computed without a single-task window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here rows
-are numbered in two levels instead: they are cut into buckets by ranges of the order key,
-the bucket sizes (one count per bucket) give each bucket an offset, and each bucket numbers
-its own rows. Buckets come from approximate quantiles of the key, so they are balanced even
-when the key has gaps; the quantiles only affect balance, never the result.
+are cut into buckets by ranges of a numeric order key, using approximate quantiles of the
+key, and the bucket sizes (one count per bucket) give each bucket its offset. The quantiles
+only affect how evenly the buckets are filled, never a result.
+
+Two uses build on that:
+
+- :func:`with_positions` numbers every row: each bucket numbers its own rows and adds its
+  offset.
+- :func:`contiguous_blocks` cuts the order into k blocks of near-equal size. Only the k - 1
+  rows where a block starts are located exactly, inside their buckets; every other row gets
+  its block by comparing its key with the keys found there, so the rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -16,23 +23,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-# Target bucket size for two-level numbering.
+# Target bucket size for numbering by ranges of the order key.
 ROWS_PER_BUCKET = 2_000_000
+# Smallest bucket worth a task of its own, and the most buckets ever used.
+MIN_ROWS_PER_BUCKET = 50_000
+MAX_BUCKETS = 100_000
 # Largest key set numbered in one task (dictionaries and other small sorted sets).
 SINGLE_TASK_LIMIT = 100_000
 
 
-def _bucket_offsets(bucketed: DataFrame, bucket_col: str) -> DataFrame:
-    """Small table bucket → number of rows in all earlier buckets (one row per bucket)."""
-    counts = sorted(
-        (r[bucket_col], r["count"]) for r in bucketed.groupBy(bucket_col).count().collect()
+def _n_buckets(df: DataFrame, n: int, rows_per_bucket: int) -> int:
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(math.ceil(n / rows_per_bucket), min(parallelism, math.ceil(n / MIN_ROWS_PER_BUCKET)))
+    return max(1, min(MAX_BUCKETS, wanted))
+
+
+def _bucketed(df: DataFrame, order_col: str, n_buckets: int) -> DataFrame:
+    """Adds ``_bucket``: the rank of the row's key range; equal keys share a bucket."""
+    if n_buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = df.approxQuantile(order_col, probs, max(1e-4, 0.25 / n_buckets))
+    splits = [-math.inf] + sorted({float(b) for b in bounds}) + [math.inf]
+    keyed = df.withColumn("_key", F.col(order_col).cast("double"))
+    return (
+        Bucketizer(splits=splits, inputCol="_key", outputCol="_b").transform(keyed)
+        .withColumn("_bucket", F.col("_b").cast("int"))
+        .drop("_key", "_b")
     )
-    offsets, total = [], 0
-    for bucket, n in counts:
-        offsets.append((bucket, total))
-        total += n
-    spark = bucketed.sparkSession
-    return spark.createDataFrame(offsets, f"{bucket_col} int, _offset bigint")
+
+
+def _offsets(bucketed: DataFrame, bucket_col: str = "_bucket") -> list[tuple[int, int, int]]:
+    """(bucket, rows in earlier buckets, rows in the bucket), one entry per bucket."""
+    counts = sorted((r[bucket_col], r["count"]) for r in bucketed.groupBy(bucket_col).count().collect())
+    out, total = [], 0
+    for bucket, cnt in counts:
+        out.append((bucket, total, cnt))
+        total += cnt
+    return out
 
 
 def with_positions(
@@ -44,27 +72,14 @@ def with_positions(
 ) -> tuple[DataFrame, int]:
     """Adds ``pos_col``, the 1-based position of each row in ascending ``order_col``.
 
-    ``order_col`` must be numeric. Rows that share an order value get consecutive positions
-    in an arbitrary order among themselves. Returns the numbered rows and the row count.
-    The bucket offsets collected to the driver hold one number per bucket, so they stay
-    small at any scale.
+    ``order_col`` must be numeric and not null. Rows that share an order value get
+    consecutive positions in an arbitrary order among themselves. Returns the numbered rows
+    and the row count.
     """
     n = df.count() if n_rows is None else n_rows
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    if n_buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0))
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = df.approxQuantile(order_col, probs, max(1e-4, 0.25 / n_buckets))
-        splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
-        keyed = df.withColumn("_key", F.col(order_col).cast("double"))
-        bucketed = (
-            Bucketizer(splits=splits, inputCol="_key", outputCol="_b")
-            .transform(keyed)
-            .withColumn("_bucket", F.col("_b").cast("int"))
-            .drop("_key", "_b")
-        )
-    offsets = _bucket_offsets(bucketed, "_bucket")
+    bucketed = _bucketed(df, order_col, _n_buckets(df, n, rows_per_bucket))
+    offsets = df.sparkSession.createDataFrame(
+        [(b, off) for b, off, _ in _offsets(bucketed)], "_bucket int, _offset bigint")
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
     numbered = (
         bucketed.withColumn("_local", local)
@@ -75,12 +90,76 @@ def with_positions(
     return numbered, n
 
 
+def block_of_position(pos, k: int, n: int):
+    """floor((pos - 1) * k / n) + 1, the contiguous block of a 1-based position."""
+    return (F.floor((pos - 1) * F.lit(k) / F.lit(max(n, 1))) + 1).cast("int")
+
+
+def contiguous_blocks(
+    df: DataFrame,
+    k: int,
+    order_col: str = "seq",
+    block_col: str = "block",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> tuple[DataFrame, int]:
+    """Adds ``block_col`` 1..k: block = floor((pos - 1) * k / n) + 1 for the row's position pos.
+
+    ``order_col`` must be numeric and not null. Rows sharing an order value that straddle a
+    block start are split between the two blocks as their positions say. Returns the rows and
+    their count.
+    """
+    n = df.count()
+    starts = sorted({math.ceil(j * n / k) + 1 for j in range(1, k)} - {1})
+    starts = [p for p in starts if p <= n]
+    if not starts:
+        return df.withColumn(block_col, F.lit(1)), n
+    bucketed = _bucketed(df, order_col, _n_buckets(df, n, rows_per_bucket))
+    offsets = _offsets(bucketed)
+    # The bucket holding each block start, and the start's rank inside it.
+    targets = {}
+    for p in starts:
+        for b, off, cnt in offsets:
+            if off < p <= off + cnt:
+                targets.setdefault(b, []).append(p - off)
+                break
+    wanted = F.lit(False)
+    for b, ranks in targets.items():
+        for r in ranks:
+            wanted = wanted | ((F.col("_bucket") == b) & (F.col("_lo") <= r) & (F.col("_hi") >= r))
+    in_targets = bucketed.filter(F.col("_bucket").isin(list(targets))).select("_bucket", order_col)
+    ranked = in_targets.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
+    runs = (
+        ranked.groupBy("_bucket", order_col).agg(F.min("_rn").alias("_lo"), F.max("_rn").alias("_hi"))
+        .filter(wanted).collect()
+    )
+    offset_of = {b: off for b, off, _ in offsets}
+    # Order values where a block starts, with the number of rows before them.
+    edges = sorted({(r[order_col], offset_of[r["_bucket"]] + r["_lo"] - 1) for r in runs})
+    edge_values = [v for v, _ in edges]
+    # The value at each block start, once per start: a run of equal values may hold several.
+    run_spans = [(offset_of[r["_bucket"]] + r["_lo"], offset_of[r["_bucket"]] + r["_hi"], r[order_col]) for r in runs]
+    start_values = [next(v for lo, hi, v in run_spans if lo <= p <= hi) for p in starts]
+    key = F.col(order_col)
+    later_starts = sum((F.when(key > v, 1).otherwise(0) for v in start_values), F.lit(0))
+    plain = df.filter(~key.isin(edge_values)).withColumn(block_col, (F.lit(1) + later_starts).cast("int"))
+    spark = df.sparkSession
+    key_type = df.schema[order_col].dataType.simpleString()
+    before = spark.createDataFrame(edges, f"{order_col} {key_type}, _before bigint")
+    copy_no = F.row_number().over(Window.partitionBy(order_col).orderBy(order_col))
+    edge_rows = (
+        df.filter(key.isin(edge_values)).join(F.broadcast(before), order_col)
+        .withColumn(block_col, block_of_position(F.col("_before") + copy_no, k, n))
+        .drop("_before")
+    )
+    return plain.unionByName(edge_rows), n
+
+
 def dense_index(df: DataFrame, key_col: str, index_col: str, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Distinct values of ``key_col`` numbered 0, 1, ... in ascending order.
 
     Strings compare by code point. A key set of up to ``single_task_limit`` values is
     numbered in one task; a larger one is range-partitioned, counted per range and numbered
-    per range with offsets, like :func:`with_positions`.
+    per range with offsets.
     """
     keys = df.select(key_col).distinct()
     n = keys.count()
@@ -95,7 +174,8 @@ def dense_index(df: DataFrame, key_col: str, index_col: str, single_task_limit:
         .withColumn("_range", F.spark_partition_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    offsets = _bucket_offsets(ranged, "_range")
+    offsets = df.sparkSession.createDataFrame(
+        [(b, off) for b, off, _ in _offsets(ranged, "_range")], "_range int, _offset bigint")
     local = F.row_number().over(Window.partitionBy("_range").orderBy(key_col))
     return (
         ranged.withColumn("_local", local)

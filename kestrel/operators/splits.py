@@ -2,7 +2,7 @@
 
 All splits keep every input row with its values unchanged and add one label column. None
 depends on partitioning: random splits hash the row key, and the log-order splits number
-rows by ``seq`` with :func:`kestrel.operators.ordering.with_positions`.
+rows by ``seq`` with :mod:`kestrel.operators.ordering`.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import DEFAULT_SEED, TRAIN_CUT, VALIDATION_CUT, split_name, split_uniform
-from kestrel.operators.ordering import with_positions
+from kestrel.operators.ordering import contiguous_blocks, with_positions
+from kestrel.session import shared_folder
 
 SPLITS = ["train", "validation", "test"]
 # Per-user holdout presets: name → (first, last) 1-based position of a user's test rows.
@@ -53,9 +54,8 @@ def kfold_blocks(rows: DataFrame, k: int = N_FOLDS, order_col: str = "seq") -> D
     With n rows and 1-based position pos, block = floor((pos - 1) * k / n) + 1, so the
     blocks differ in size by at most one row.
     """
-    numbered, n = with_positions(rows, order_col, "_pos")
-    block = F.floor((F.col("_pos") - 1) * F.lit(k) / F.lit(max(n, 1))).cast("int") + 1
-    return numbered.withColumn("block", block).drop("_pos")
+    blocked, _ = contiguous_blocks(rows, k, order_col, "block")
+    return blocked
 
 
 def kfold_roles(blocked: DataFrame, k: int = N_FOLDS) -> DataFrame:
@@ -85,19 +85,19 @@ def _tag_test_copies(rows: DataFrame, test_keys: DataFrame, role_col: str, order
     """Marks as test the number of copies of each ``order_col`` value given in ``test_keys``.
 
     Rows sharing an order value are identical copies; when only some of them are test rows,
-    which ones does not matter, so copies are numbered and the first ones are marked.
+    which ones does not matter, so copies are numbered and the first ones are marked. Only
+    rows that match a test key are numbered: the rest of the log is labelled 'base' where it
+    lies, without being shuffled.
     """
     per_key = test_keys.groupBy(order_col).agg(F.count(F.lit(1)).alias("_n_test"))
+    joined = rows.join(per_key, order_col, "left")
     copy_no = F.row_number().over(Window.partitionBy(order_col).orderBy(order_col))
-    return (
-        rows.join(per_key, order_col, "left")
-        .withColumn("_copy", copy_no)
-        .withColumn(
-            role_col,
-            F.when(F.col("_copy") <= F.coalesce("_n_test", F.lit(0)), "test").otherwise("base"),
-        )
-        .drop("_n_test", "_copy")
+    matched = (
+        joined.filter(F.col("_n_test").isNotNull())
+        .withColumn(role_col, F.when(copy_no <= F.col("_n_test"), "test").otherwise("base"))
     )
+    unmatched = joined.filter(F.col("_n_test").isNull()).withColumn(role_col, F.lit("base"))
+    return matched.unionByName(unmatched).drop("_n_test")
 
 
 def user_holdout(
@@ -116,6 +116,10 @@ def user_holdout(
     """
     eligible = _first_rows_per_user(rows, stop, order_col).filter(F.col("r") >= start)
     if max_test > 0:
+        # At most stop - start + 1 rows per user: small next to the log. It is numbered in
+        # several passes, so it is written to the shared checkpoint folder once.
+        shared_folder(rows.sparkSession)
+        eligible = eligible.select(order_col).checkpoint()
         numbered, _ = with_positions(eligible, order_col, "_g")
         eligible = numbered.filter(F.col("_g") <= max_test)
     return _tag_test_copies(rows, eligible.select(order_col), role_col, order_col)

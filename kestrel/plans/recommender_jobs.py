@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from kestrel.operators.metrics import mark_best
 from kestrel.operators.profile import ratings_profile
 from kestrel.operators.requests import normalised_kind
 from kestrel.operators.splits import HOLDOUT_CAP, HOLDOUT_PRESETS, N_FOLDS, kfold_blocks, random_split, user_holdout
-from kestrel.operators.tuning import grid, run_trials, sweep
+from kestrel.operators.tuning import DEFAULT_PARALLELISM, grid, run_trials, sweep
 from kestrel.plans.ingest_jobs import film_titles
 from kestrel.session import new_job_folder
 from kestrel.sources.models import load_factor_model, save_factor_model
@@ -239,22 +241,31 @@ def als_evaluation_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                "test_rmse_scored double, n_test_rows bigint, n_test_scored bigint")
 
 
+def _fit_and_score_all(tasks: list[tuple], parallelism: int = DEFAULT_PARALLELISM) -> list[dict]:
+    """Runs ``evaluate_fit`` for (train, test) pairs a few at a time on driver threads."""
+    def run(t):
+        train, test = t
+        return evaluate_fit(train, test, rec.DEFAULT_RANK, rec.DEFAULT_ITERATIONS, rec.DEFAULT_REG_PARAM)
+
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        return list(pool.map(run, tasks))
+
+
 def kfold_cv_rmse(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataFrame:
     """fold 1..k: RMSE of a fit on the fold's base scored on its test; fold 0: means and sums."""
     blocked = kfold_blocks(_rated(spark, data_dir), k).select("user_id", "item_id", "rating", "block").persist(
         StorageLevel.MEMORY_AND_DISK)
-    rows = []
     try:
-        for fold in range(1, k + 1):
-            base = blocked.filter(F.col("block") != fold)
-            test = blocked.filter(F.col("block") == fold)
-            m = evaluate_fit(base, test, rec.DEFAULT_RANK, rec.DEFAULT_ITERATIONS, rec.DEFAULT_REG_PARAM)
-            rows.append((fold, m["rmse"], m["rmse_scored"], m["n_rows"], m["n_scored"]))
+        tasks = [(blocked.filter(F.col("block") != f), blocked.filter(F.col("block") == f)) for f in range(1, k + 1)]
+        results = _fit_and_score_all(tasks)
     finally:
         blocked.unpersist()
+    rows = [(f, m["rmse"], m["rmse_scored"], m["n_rows"], m["n_scored"]) for f, m in zip(range(1, k + 1), results)]
+
     def mean(i):
         vals = [r[i] for r in rows]
         return None if any(v is None for v in vals) else sum(vals) / len(vals)
+
     rows.append((0, mean(1), mean(2), sum(r[3] for r in rows), sum(r[4] for r in rows)))
     return spark.createDataFrame(rows, "fold int, rmse double, rmse_scored double, n_rows bigint, n_scored bigint")
 
@@ -262,14 +273,16 @@ def kfold_cv_rmse(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataF
 def holdout_rmse(spark: SparkSession, data_dir: str, cap: int = HOLDOUT_CAP) -> DataFrame:
     """preset 'ua' and 'ub': RMSE of a fit on the preset's base scored on its test."""
     rated = _rated(spark, data_dir)
-    rows = []
+    names, parts = [], []
     for name, (start, stop) in HOLDOUT_PRESETS.items():
-        roles = user_holdout(rated, start, stop, cap).select("user_id", "item_id", "rating", "role").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            m = evaluate_fit(roles.filter(F.col("role") == "base"), roles.filter(F.col("role") == "test"),
-                             rec.DEFAULT_RANK, rec.DEFAULT_ITERATIONS, rec.DEFAULT_REG_PARAM)
-        finally:
-            roles.unpersist()
-        rows.append((name, m["rmse"], m["rmse_scored"], m["n_rows"], m["n_scored"]))
+        names.append(name)
+        parts.append(user_holdout(rated, start, stop, cap).select("user_id", "item_id", "rating", "role").persist(
+            StorageLevel.MEMORY_AND_DISK))
+    try:
+        results = _fit_and_score_all(
+            [(p.filter(F.col("role") == "base"), p.filter(F.col("role") == "test")) for p in parts])
+    finally:
+        for p in parts:
+            p.unpersist()
+    rows = [(n, m["rmse"], m["rmse_scored"], m["n_rows"], m["n_scored"]) for n, m in zip(names, results)]
     return spark.createDataFrame(rows, "preset string, rmse double, rmse_scored double, n_rows bigint, n_scored bigint")

@@ -102,3 +102,25 @@ def test_kfold_job_writes_sorted_sets(spark, sf0001, scratch):
 def test_holdout_job_matches_sql(spark, sf0001, scratch):
     table = split_jobs.holdout_split_job(spark, sf0001, scratch)
     assert_matches_sql(table, sf0001, split_jobs.HOLDOUT_PRESET_ROLES_SQL)
+
+
+def test_blocks_equal_position_formula_with_copies(spark):
+    from kestrel.operators.ordering import contiguous_blocks
+
+    # Keys with gaps and runs of copies, one run long enough to span two block starts.
+    keys = [i * 3 for i in range(400)] + [600] * 250 + [5] * 7 + [1197] * 3
+    df = spark.createDataFrame([(k,) for k in keys], "seq long").repartition(5)
+    for k in (2, 5, 7):
+        got, n = contiguous_blocks(df, k, "seq", rows_per_bucket=90)
+        ordered = sorted(keys)
+        want = sorted((v, (i * k) // n + 1) for i, v in enumerate(ordered))
+        assert sorted((r["seq"], r["block"]) for r in got.collect()) == want
+
+
+def test_blocks_plan_has_no_full_shuffle(spark, sf0001):
+    from kestrel.operators.ordering import contiguous_blocks
+
+    rated = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    got, _ = contiguous_blocks(rated, 5, "seq", rows_per_bucket=1000)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
