@@ -21,7 +21,8 @@ import math
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+
+from kestrel.session import shared_folder
 
 # Target bucket size for numbering by ranges of the order key.
 ROWS_PER_BUCKET = 2_000_000
@@ -168,12 +169,10 @@ def dense_index(df: DataFrame, key_col: str, index_col: str, single_task_limit:
             key_col, (F.row_number().over(Window.orderBy(key_col)) - 1).cast("int").alias(index_col)
         )
     n_ranges = max(2, math.ceil(n / ROWS_PER_BUCKET))
-    # Persisted so that the counts and the numbering see the same range assignment.
-    ranged = (
-        keys.repartitionByRange(n_ranges, key_col)
-        .withColumn("_range", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Written once to the shared checkpoint folder, so that the counts and the numbering see
+    # the same range assignment even when a task is rerun.
+    shared_folder(df.sparkSession)
+    ranged = keys.repartitionByRange(n_ranges, key_col).withColumn("_range", F.spark_partition_id()).checkpoint()
     offsets = df.sparkSession.createDataFrame(
         [(b, off) for b, off, _ in _offsets(ranged, "_range")], "_range int, _offset bigint")
     local = F.row_number().over(Window.partitionBy("_range").orderBy(key_col))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.metrics import rmse
+from kestrel.session import checkpoint_folder_if_any
 
 # Settings of the recommender job: rank, iterations, regularisation.
 DEFAULT_RANK = 20
@@ -55,6 +56,7 @@ def fit_als(
     Lineage is cut every 10 iterations when the session has a checkpoint folder.
     """
     spark = rated.sparkSession
+    checkpoint_folder_if_any(spark)
     if n_blocks is None:
         n_blocks = als_blocks(spark, rated.count() if n_ratings is None else n_ratings)
     als = ALS(

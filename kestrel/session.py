@@ -32,6 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
+def checkpoint_folder_if_any(spark: SparkSession) -> str | None:
+    """Like :func:`shared_folder`, but returns None on a cluster with no folder configured."""
+    try:
+        return shared_folder(spark)
+    except RuntimeError:
+        return None
+
+
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the shared folder for one run of a job."""
     return f"{shared_folder(spark).rstrip('/')}/kestrel-{name}-{uuid.uuid4().hex[:12]}"

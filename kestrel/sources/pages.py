@@ -9,6 +9,15 @@ from pyspark.sql.types import StringType
 from kestrel.functions.fields import strip_quotes
 
 
+def read_page_records(spark, path: str) -> DataFrame:
+    """Raw tab-separated page records with a header line in every file, all fields as strings.
+
+    Fields are separated at every tab with no quote handling, so quotes stay part of the
+    values (remove them with :func:`unquoted`). Empty fields become null.
+    """
+    return spark.read.csv(path, sep="\t", header=True, quote="", escape="", inferSchema=False)
+
+
 def unquoted(pages: DataFrame) -> DataFrame:
     """Every string column with all '"' characters deleted; nothing else changes."""
     return pages.select(

@@ -54,3 +54,18 @@ def test_strip_quotes_is_idempotent(spark, sf001):
 ])
 def test_page_queries_match_sql(spark, sf001, fn, sql):
     assert_matches_sql(fn(spark, sf001), sf001, sql)
+
+
+def test_read_page_records_keeps_quotes(spark, scratch):
+    import os
+
+    from kestrel.sources.pages import read_page_records
+
+    path = os.path.join(scratch, "pages.tsv")
+    with open(path, "w") as fh:  # made-up page records in the raw layout
+        fh.write('url\turlid\talchemy_category\tf1\tlabel\n')
+        fh.write('"http://a.example/x"\t"1"\t"news"\t"0.5"\t"1"\n')
+        fh.write('"http://b.example/y"\t"2"\t"?"\t"?"\t"0"\n')
+    rows = read_page_records(spark, path).collect()
+    assert [r["alchemy_category"] for r in rows] == ['"news"', '"?"']
+    assert rows[0]["url"] == '"http://a.example/x"'
