@@ -25,3 +25,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(rating_queries.ratings_profile(spark, sf0001))
     assert "PushedFilters: [IsNotNull(rating)]" in plan
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double>" in plan
+
+
+def test_per_user_limit_runs_before_the_shuffle(spark, sf0001):
+    plan = _plan(rating_queries.user_holdout_split(spark, sf0001))
+    partial = plan.find("WindowGroupLimit")
+    assert partial >= 0 and "Partial" in plan
+    # The partial limit sits below (after, in the printed tree) the exchange on user_id.
+    assert plan.rfind("Partial") > plan.find("hashpartitioning(user_id")
