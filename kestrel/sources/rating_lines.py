@@ -1,6 +1,6 @@
 """Parsing of raw tab-separated rating lines into typed ratings and a quarantine.
 
-A line is judged after dropping one trailing carriage return and splitting at every tab.
+A line is checked after dropping one trailing carriage return and splitting at every tab.
 It is good when it has at least three fields, the first two are base-10 integers within
 32-bit range and the third is a plain decimal number. The fourth field, when it is a base-10
 integer, is the Unix-seconds timestamp; fields after it do not matter. Checks run in a fixed
@@ -22,7 +22,7 @@ GOOD_COLUMNS = ["file", "line_no", "user_id", "item_id", "rating", "ts"]
 QUARANTINE_COLUMNS = ["file", "line_no", "line", "reason"]
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Every raw line with its parsed fields and ``reason`` (null for good lines).
 
     Output: file, line_no, line, user_id int, item_id int, rating double, ts bigint, reason.
@@ -45,23 +45,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_n")
 
 
-def good_ratings(judged: DataFrame) -> DataFrame:
+def good_ratings(parsed: DataFrame) -> DataFrame:
     """Typed rows of the good lines: file, line_no, user_id, item_id, rating, ts."""
-    return judged.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+    return parsed.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines as stored, with the first reason each fails: file, line_no, line, reason."""
-    return judged.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def routed(judged: DataFrame) -> DataFrame:
-    """Judged lines with a ``table`` column, 'ratings' or 'quarantine', for one partitioned write.
+def routed(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with a ``table`` column, 'ratings' or 'quarantine', for one partitioned write.
 
     Writing this once with ``partitionBy('table')`` lands every line in exactly one of the two
     tables in a single pass over the input.
     """
-    return judged.select(
+    return parsed.select(
         *GOOD_COLUMNS, "line", "reason",
         F.when(F.col("reason").isNull(), F.lit("ratings")).otherwise(F.lit("quarantine")).alias("table"),
     )

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import ingest_jobs
 from kestrel.sources.catalogue import latest_titles
-from kestrel.sources.rating_lines import judge_lines, good_ratings, rejected_lines
+from kestrel.sources.rating_lines import parse_lines, good_ratings, rejected_lines
 from tests.sqlcheck import assert_matches_sql
 
 # Made-up raw feed lines, each with the outcome it must get.
@@ -35,20 +35,20 @@ def _lines(spark):
 
 
 def test_reasons_follow_check_order(spark):
-    judged = judge_lines(_lines(spark))
-    got = {r["line_no"]: r["reason"] for r in judged.collect()}
+    parsed = parse_lines(_lines(spark))
+    got = {r["line_no"]: r["reason"] for r in parsed.collect()}
     assert got == {i + 1: reason for i, (_, reason) in enumerate(LINES)}
 
 
 def test_good_and_rejected_partition_the_input(spark):
-    judged = judge_lines(_lines(spark))
-    good = {r["line_no"] for r in good_ratings(judged).collect()}
-    bad = {r["line_no"] for r in rejected_lines(judged).collect()}
+    parsed = parse_lines(_lines(spark))
+    good = {r["line_no"] for r in good_ratings(parsed).collect()}
+    bad = {r["line_no"] for r in rejected_lines(parsed).collect()}
     assert good.isdisjoint(bad) and good | bad == set(range(1, len(LINES) + 1))
 
 
 def test_typed_values(spark):
-    rows = {r["line_no"]: r for r in good_ratings(judge_lines(_lines(spark))).collect()}
+    rows = {r["line_no"]: r for r in good_ratings(parse_lines(_lines(spark))).collect()}
     assert (rows[1]["user_id"], rows[1]["item_id"], rows[1]["rating"], rows[1]["ts"]) == (1, 2, 3.0, 99)
     assert rows[2]["ts"] is None
     assert (rows[4]["rating"], rows[4]["ts"]) == (4.5, 100)
