@@ -9,9 +9,10 @@ Two uses build on that:
 
 - :func:`with_positions` numbers every row: each bucket numbers its own rows and adds its
   offset.
-- :func:`contiguous_blocks` cuts the order into k blocks of near-equal size. Only the k - 1
-  rows where a block starts are located exactly, inside their buckets; every other row gets
-  its block by comparing its key with the keys found there, so the rows are not shuffled.
+- :func:`blocks_at` cuts the order at given positions (:func:`contiguous_blocks` into k
+  blocks of near-equal size, :func:`first_rows` after a limit). Only the rows where a block
+  starts are located exactly, inside their buckets; every other row gets its block by
+  comparing its key with the keys found there, so the rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -96,27 +97,29 @@ def block_of_position(pos, k: int, n: int):
     return (F.floor((pos - 1) * F.lit(k) / F.lit(max(n, 1))) + 1).cast("int")
 
 
-def contiguous_blocks(
+def blocks_at(
     df: DataFrame,
-    k: int,
+    starts: list[int],
     order_col: str = "seq",
     block_col: str = "block",
     rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> tuple[DataFrame, int]:
-    """Adds ``block_col`` 1..k: block = floor((pos - 1) * k / n) + 1 for the row's position pos.
-
-    ``order_col`` must be numeric and not null. Rows sharing an order value that straddle a
-    block start are split between the two blocks as their positions say. Returns the rows and
-    their count.
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Adds ``block_col``: 1 plus the number of ``starts`` at or before the row's position.
+
+    ``starts`` are 1-based positions in ascending ``order_col`` where a new block begins; the
+    rows are not numbered. Each start is located inside its bucket, and every other row gets
+    its block by comparing its key with the keys found there. Rows sharing an order value
+    that straddle a start are split between the blocks as their positions say.
+    ``order_col`` must be numeric and not null.
     """
-    n = df.count()
-    starts = sorted({math.ceil(j * n / k) + 1 for j in range(1, k)} - {1})
-    starts = [p for p in starts if p <= n]
+    n = df.count() if n_rows is None else n_rows
+    starts = sorted(p for p in starts if 1 < p <= n)
     if not starts:
-        return df.withColumn(block_col, F.lit(1)), n
+        return df.withColumn(block_col, F.lit(1))
     bucketed = _bucketed(df, order_col, _n_buckets(df, n, rows_per_bucket))
     offsets = _offsets(bucketed)
-    # The bucket holding each block start, and the start's rank inside it.
+    # The bucket holding each start, and the start's rank inside it.
     targets = {}
     for p in starts:
         for b, off, cnt in offsets:
@@ -137,22 +140,45 @@ def contiguous_blocks(
     # Order values where a block starts, with the number of rows before them.
     edges = sorted({(r[order_col], offset_of[r["_bucket"]] + r["_lo"] - 1) for r in runs})
     edge_values = [v for v, _ in edges]
-    # The value at each block start, once per start: a run of equal values may hold several.
+    # The value at each start, once per start: a run of equal values may hold several.
     run_spans = [(offset_of[r["_bucket"]] + r["_lo"], offset_of[r["_bucket"]] + r["_hi"], r[order_col]) for r in runs]
     start_values = [next(v for lo, hi, v in run_spans if lo <= p <= hi) for p in starts]
     key = F.col(order_col)
     later_starts = sum((F.when(key > v, 1).otherwise(0) for v in start_values), F.lit(0))
     plain = df.filter(~key.isin(edge_values)).withColumn(block_col, (F.lit(1) + later_starts).cast("int"))
-    spark = df.sparkSession
     key_type = df.schema[order_col].dataType.simpleString()
-    before = spark.createDataFrame(edges, f"{order_col} {key_type}, _before bigint")
-    copy_no = F.row_number().over(Window.partitionBy(order_col).orderBy(order_col))
+    before = df.sparkSession.createDataFrame(edges, f"{order_col} {key_type}, _before bigint")
+    pos = F.col("_before") + F.row_number().over(Window.partitionBy(order_col).orderBy(order_col))
+    starts_passed = sum((F.when(pos >= p, 1).otherwise(0) for p in starts), F.lit(0))
     edge_rows = (
         df.filter(key.isin(edge_values)).join(F.broadcast(before), order_col)
-        .withColumn(block_col, block_of_position(F.col("_before") + copy_no, k, n))
+        .withColumn(block_col, (F.lit(1) + starts_passed).cast("int"))
         .drop("_before")
     )
-    return plain.unionByName(edge_rows), n
+    return plain.unionByName(edge_rows)
+
+
+def contiguous_blocks(
+    df: DataFrame,
+    k: int,
+    order_col: str = "seq",
+    block_col: str = "block",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> tuple[DataFrame, int]:
+    """Adds ``block_col`` 1..k: block = floor((pos - 1) * k / n) + 1 for the row's position pos.
+
+    Returns the rows and their count. See :func:`blocks_at`.
+    """
+    n = df.count()
+    starts = [math.ceil(j * n / k) + 1 for j in range(1, k)]
+    return blocks_at(df, starts, order_col, block_col, rows_per_bucket, n_rows=n), n
+
+
+def first_rows(df: DataFrame, limit: int, order_col: str = "seq", flag_col: str = "first",
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Adds ``flag_col``: true for the first ``limit`` rows in ascending ``order_col``."""
+    blocked = blocks_at(df, [limit + 1], order_col, "_blk", rows_per_bucket)
+    return blocked.withColumn(flag_col, F.col("_blk") == 1).drop("_blk")
 
 
 def dense_index(df: DataFrame, key_col: str, index_col: str, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:

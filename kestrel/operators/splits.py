@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import DEFAULT_SEED, TRAIN_CUT, VALIDATION_CUT, split_name, split_uniform
-from kestrel.operators.ordering import contiguous_blocks, with_positions
+from kestrel.operators.ordering import contiguous_blocks, first_rows
 from kestrel.session import shared_folder
 
 SPLITS = ["train", "validation", "test"]
@@ -116,10 +116,9 @@ def user_holdout(
     """
     eligible = _first_rows_per_user(rows, stop, order_col).filter(F.col("r") >= start)
     if max_test > 0:
-        # At most stop - start + 1 rows per user: small next to the log. It is numbered in
-        # several passes, so it is written to the shared checkpoint folder once.
+        # At most stop - start + 1 rows per user: small next to the log. It is read in several
+        # passes to find where the cap falls, so it is written to the shared folder once.
         shared_folder(rows.sparkSession)
         eligible = eligible.select(order_col).checkpoint()
-        numbered, _ = with_positions(eligible, order_col, "_g")
-        eligible = numbered.filter(F.col("_g") <= max_test)
+        eligible = first_rows(eligible, max_test, order_col, "_first").filter(F.col("_first"))
     return _tag_test_copies(rows, eligible.select(order_col), role_col, order_col)

@@ -66,3 +66,15 @@ def test_holdout_matches_walk_in_log_order(spark, users, start, width, cap):
         want[i + 1] = "test" if is_test else "base"
     got = {r["seq"]: r["role"] for r in user_holdout(rows, start, stop, cap).collect()}
     assert got == want
+
+
+@SLOW
+@given(KEYS, st.lists(st.integers(min_value=1, max_value=130), max_size=4))
+def test_blocks_at_arbitrary_starts(spark, keys, starts):
+    from kestrel.operators.ordering import blocks_at
+
+    df = spark.createDataFrame([(v,) for v in keys], "seq long").repartition(2)
+    got = sorted((r["seq"], r["block"]) for r in blocks_at(df, starts, "seq", rows_per_bucket=9).collect())
+    cuts = sorted(p for p in starts if 1 < p <= len(keys))
+    want = sorted((v, 1 + sum(1 for p in cuts if i + 1 >= p)) for i, v in enumerate(sorted(keys)))
+    assert got == want
