@@ -26,18 +26,3 @@ def unquoted(pages: DataFrame) -> DataFrame:
             for f in pages.schema.fields
         ]
     )
-
-
-def labelled(pages: DataFrame) -> DataFrame:
-    """Pages with a label."""
-    return pages.filter(F.col("label").isNotNull())
-
-
-def to_score(pages: DataFrame) -> DataFrame:
-    """Pages still to classify (null label)."""
-    return pages.filter(F.col("label").isNull())
-
-
-def label_value(pages_label) -> "F.Column":
-    """The label without quotes as a double, null for pages still to classify."""
-    return strip_quotes(pages_label).cast("double")

@@ -11,7 +11,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: file (the source file), line (without its newline).
     """
-    return spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
 def write_word_counts(counts: DataFrame, out_dir: str) -> None:

@@ -62,3 +62,16 @@ def test_approx_vocabulary_is_close(spark, sf001):
     row = approx_vocabulary(lines).first()
     assert abs(row["n_words_approx"] - exact) <= 0.05 * exact
     assert row["n_tokens"] == word_count(lines).agg({"cnt": "sum"}).first()[0]
+
+
+def test_read_text_lines_keeps_blank_lines(spark, scratch):
+    from kestrel.sources.text_io import read_text_lines
+
+    path = os.path.join(scratch, "notice.txt")
+    with open(path, "w") as fh:  # a made-up text file
+        fh.write("one two\n\n   \nThe end\n")
+    rows = read_text_lines(spark, path).collect()
+    assert [r["line"] for r in rows] == ["one two", "", "   ", "The end"]
+    assert all(r["file"].endswith("notice.txt") for r in rows)
+    counts = {r["word"]: r["cnt"] for r in word_count(read_text_lines(spark, path)).collect()}
+    assert counts == {"one": 1, "two": 1, "": 1, "The": 1, "end": 1}
