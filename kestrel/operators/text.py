@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import line_tokens
 
-# Relative standard deviation of the approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.01
+# Relative standard deviation asked of the approximate distinct counts (HyperLogLog++). It
+# gives 2^12 registers, a standard error of about 1.7 %, so an estimate lands within 5 % of
+# the exact count in over 99 % of runs; finer settings cost several times more to merge.
+APPROX_RSD = 0.02
 
 
 def tokenize(lines: DataFrame, line_col: str = "line") -> DataFrame:
