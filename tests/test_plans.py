@@ -9,10 +9,17 @@ def _plan(df) -> str:
 
 
 def test_sql_queries_stay_in_the_jvm(spark, sf0001):
-    for fn in [text_jobs.tokenize_lines, rating_queries.user_holdout_split, rating_queries.resolve_requests,
-               split_jobs.fold_cold_start_counts]:
+    from kestrel.plans import ingest_jobs, page_jobs
+
+    for fn in [text_jobs.tokenize_lines, text_jobs.approx_distinct_words, ingest_jobs.rating_line_rejects,
+               rating_queries.ratings_profile, rating_queries.users_below_min_ratings,
+               rating_queries.resolve_requests, rating_queries.random_split, rating_queries.split_sizes,
+               rating_queries.user_holdout_split, rating_queries.capped_holdout_split,
+               split_jobs.fold_cold_start_counts, page_jobs.strip_quotes, page_jobs.impute_numeric,
+               page_jobs.category_dictionary, page_jobs.one_hot_category, page_jobs.assemble_features,
+               page_jobs.page_random_split]:
         plan = _plan(fn(spark, sf0001))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_positions_do_not_use_one_task(spark, sf0001):

@@ -124,3 +124,13 @@ def test_blocks_plan_has_no_full_shuffle(spark, sf0001):
     got, _ = contiguous_blocks(rated, 5, "seq", rows_per_bucket=1000)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_approx_profile_is_close(spark, sf001):
+    from kestrel.operators.profile import approx_ratings_profile, ratings_profile
+
+    rated = spark.read.parquet(f"{sf001}/ratings.parquet").filter("rating is not null")
+    exact, approx = ratings_profile(rated).first(), approx_ratings_profile(rated).first()
+    assert approx["n_ratings"] == exact["n_ratings"]
+    assert abs(approx["n_users_approx"] - exact["n_users"]) <= 0.05 * exact["n_users"]
+    assert abs(approx["n_items_approx"] - exact["n_items"]) <= 0.05 * exact["n_items"]
