@@ -100,3 +100,31 @@ def test_als_sweep_shape(spark, sf0001, scratch):
     first = sorted((r["sweep"], r["trial"], r["rmse"], r["fit_ms"]) for r in sweeps.collect())
     again = recommender_jobs.als_sweep(spark, sf0001, scratch)
     assert sorted((r["sweep"], r["trial"], r["rmse"], r["fit_ms"]) for r in again.collect()) == first
+
+
+def test_tree_tuning_writes_all_trials_and_keeps_the_grid_winner(spark, sf0001, scratch):
+    row = page_jobs.tree_tuning_job(spark, sf0001, scratch).first()
+    trials = spark.read.parquet(os.path.join(scratch, "trials", "trial_key=*")).collect()
+    assert len(trials) == 64
+    grid_trials = [t for t in trials if t["search"] == "grid"]
+    scored = [t for t in grid_trials if t["auc"] is not None]
+    if scored:
+        best = max(t["auc"] for t in scored)
+        last = max((t for t in scored if t["auc"] == best), key=lambda t: t["trial"])
+        assert (row["best_impurity"], row["best_max_depth"], row["best_max_bins"]) == (
+            last["impurity"], last["max_depth"], last["max_bins"])
+        assert row["validation_auc"] == best
+        assert os.path.isdir(os.path.join(scratch, "scored"))
+
+
+def test_als_grid_picks_first_lowest(spark, sf0001, scratch):
+    trials = recommender_jobs.als_grid_search(spark, sf0001, scratch).collect()
+    assert sorted(t["trial"] for t in trials) == list(range(125))
+    ordered = sorted(trials, key=lambda t: t["trial"])
+    assert [(t["rank"], t["iterations"], t["reg_param"]) for t in ordered[:3]] == [
+        (5, 5, 0.05), (5, 5, 0.1), (5, 5, 1.0)]
+    best = min(t["rmse"] for t in trials if t["rmse"] is not None)
+    chosen = [t for t in trials if t["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["rmse"] == best
+    assert chosen[0]["trial"] == min(t["trial"] for t in trials if t["rmse"] == best)
+    assert os.path.isdir(os.path.join(scratch, "best", "model"))
