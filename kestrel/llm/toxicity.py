@@ -2,8 +2,8 @@
 
 A word's inputs are how much more often the word itself, and the character sequences in it, occur in
 toxic than in clean training texts. The network reads every window of 32 words in both directions,
-pools its states by attention and gives one score; windows overlap by eight words, and a document is as
-toxic as its worst window. The network is small and written in numpy, and so is its training.
+pools its states by attention and gives one score; windows overlap by eight words. A document is
+judged by its worst window and by the share of its windows that are toxic. The network is small and written in numpy, and so is its training.
 """
 
 from __future__ import annotations
@@ -23,12 +23,14 @@ TRAINING_TEXTS = 1200
 WINDOW, STRIDE = 32, 24
 HIDDEN = 8
 INPUTS = 4
-STEPS = 500
+STEPS = 300
 BATCH = 256
 #: Windows that are scored at once.
 TOGETHER = 2048
 #: Scores of windows beyond this count as this.
 LIMIT = 8.0
+#: Here words are runs of letters: ASCII digits, punctuation and white space lie between them.
+BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Lengths in bytes of the sequences taken from the start of a word and from all of it.
 STARTS, INSIDE = (4, 6, 7), (5,)
 
@@ -108,7 +110,7 @@ def character_hashes(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndar
         many = np.maximum(sizes - size + 1, 0) if size in INSIDE else (sizes >= size).astype(np.int64)
         word = np.repeat(np.arange(len(chosen)), many)
         begin = starts[word] + np.arange(len(word)) - np.repeat(np.cumsum(many) - many, many)
-        yield mix(Words(words.data, begin, begin + size, np.array([0, len(begin)])).hashes() + np.uint64(kind + 1)), word
+        yield mix(words.hashes_of(begin, begin + size) + np.uint64(kind + 1)), word
 
 
 def word_inputs(words: Words, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
@@ -217,80 +219,77 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """What scores texts: evidence, network, and the line from a worst window to log odds."""
+    """What scores texts: evidence, network, and the weights of a text's worst and mean window."""
 
     evidence: Evidence
     network: Network | None
-    slope: float = 1.0
-    offset: float = 0.0
+    line: np.ndarray | None = None
 
-    def worst(self, words: Words) -> np.ndarray:
-        """The score of each text's worst window; -inf without one."""
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        if self.network is None:
+            return np.zeros(len(texts))
+        words = split_words(texts, BETWEEN)
         inputs, row = word_inputs(words, self.evidence)
         at, text = windows(words, row, len(inputs) - 1)
-        worst = np.full(len(words.first) - 1, -np.inf)
-        if len(text):
-            scores = [self.network.scores(inputs, at[:, i : i + TOGETHER]) for i in range(0, len(text), TOGETHER)]
-            first = np.flatnonzero(np.diff(text, prepend=-1))
-            worst[text[first]] = np.maximum.reduceat(np.concatenate(scores), first)
-        return worst
-
-    def scores(self, words: Words) -> np.ndarray:
-        if self.network is None:
-            return np.zeros(len(words.first) - 1)
-        return _sigmoid(self.slope * np.clip(self.worst(words), -LIMIT, LIMIT) + self.offset)
+        return _sigmoid(_summaries(self.network, inputs, at, text, len(texts)) @ self.line)
 
     @classmethod
     def trained(cls, clean: pa.Array, toxic: pa.Array, all_clean: int, all_toxic: int) -> Model:
         """Learn from two columns of texts, drawn from ``all_clean`` and ``all_toxic`` ones."""
         if len(clean) < 2 or len(toxic) < 2:
             return cls(Evidence(np.zeros(0, np.uint64), np.zeros(0)), None)
-        texts = [split_words(column.slice(i, 1)) for column in (clean, toxic) for i in range(len(column))]
+        texts = [split_words(column.slice(i, 1), BETWEEN) for column in (clean, toxic) for i in range(len(column))]
         label = np.repeat([False, True], [len(clean), len(toxic)])
         hashes = [np.unique(np.concatenate([w.hashes(), *(h for h, _ in character_hashes(w, np.arange(len(w))))])) for w in texts]
-        half = np.arange(len(texts)) % 2 == 0
+        half = np.arange(len(texts)) % 2
         # Evidence for each half comes from the other, so that chance finds don't look convincing.
-        other = [Evidence.counted([h for h, x in zip(hashes, half, strict=True) if x != side], label[half != side]) for side in (False, True)]
-        tables, rows, classes, offset = [], [], [], 0
-        rng = np.random.Generator(np.random.PCG64(12))
-        for words, is_toxic, side in zip(texts, label, half, strict=True):
-            inputs, row = word_inputs(words, other[int(side)])
+        other = [Evidence.counted([h for h, x in zip(hashes, half, strict=True) if x != side], label[half != side]) for side in (0, 1)]
+        tables, rows, text, strong, size = [], [], [], [], 0
+        for i, words in enumerate(texts):
+            inputs, row = word_inputs(words, other[half[i]])
             at, _ = windows(words, row, -1)
-            if not at.shape[1]:
-                continue
             # Labels hold for whole texts: the windows with the strongest evidence stand for a toxic one.
-            strength = np.append(inputs[:-1, :2].max(1), 0)[at].max(0)
-            chosen = np.flatnonzero(strength >= max(0.5 * strength.max(), 1e-6)) if is_toxic else rng.permutation(at.shape[1])[:12]
+            strength = np.append(inputs[:-1, :2].max(1), 0)[at].max(0) if at.size else np.zeros(0)
+            strong.append(strength >= max(0.5 * strength.max(initial=0), 0.5) if label[i] else np.ones(len(strength), bool))
             tables.append(inputs[:-1])
-            rows.append(np.where(at[:, chosen] < 0, -1, at[:, chosen] + offset))
-            classes.append(np.full(len(chosen), is_toxic))
-            offset += len(inputs) - 1
-        inputs = np.concatenate([*tables, np.zeros((1, INPUTS), np.float32)])
-        at, classes = np.concatenate(rows, 1), np.concatenate(classes)
+            rows.append(np.where(at < 0, -1, at + size))
+            text.append(np.full(at.shape[1], i))
+            size += len(inputs) - 1
+        inputs, at = np.concatenate([*tables, np.zeros((1, INPUTS), np.float32)]), np.concatenate(rows, 1)
+        at, text, strong = np.where(at < 0, size, at), np.concatenate(text), np.concatenate(strong)
         network = Network()
-        if classes.any() and not classes.all():
-            network.train(inputs, np.where(at < 0, len(inputs) - 1, at), classes)
-        judged = np.array([cls(other[int(side)], network).worst(w)[0] for w, side in zip(texts, half, strict=True)])
+        if label[text[strong]].any():
+            network.train(inputs, at[:, strong], label[text[strong]])
         share = np.where(label, all_toxic / len(toxic), all_clean / len(clean))
-        slope, start = _fitted_line(np.clip(judged, -LIMIT, LIMIT), label, share / share.mean())
-        return cls(Evidence.counted(hashes, label), network, slope, start)
+        line = _fitted_line(_summaries(network, inputs, at, text, len(texts)), label, share / share.mean())
+        return cls(Evidence.counted(hashes, label), network, line)
+
+
+def _summaries(network: Network, inputs: np.ndarray, at: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """For each text: the score of its worst window, the share of toxic windows, and 1."""
+    found = np.tile([-LIMIT, 0.0, 1.0], (texts, 1))
+    if len(text):
+        scores = np.concatenate([network.scores(inputs, at[:, i : i + TOGETHER]) for i in range(0, len(text), TOGETHER)])
+        first = np.flatnonzero(np.diff(text, prepend=-1))
+        found[text[first], 0] = np.clip(np.maximum.reduceat(scores, first), -LIMIT, LIMIT)
+        found[text[first], 1] = LIMIT * np.add.reduceat(_sigmoid(scores), first) / np.diff(np.append(first, len(text)))
+    return found
 
 
-def _fitted_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on one variable, held close to moderate values."""
-    a = np.stack([x, np.ones(len(x))], 1)
-    line = np.zeros(2)
+def _fitted_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression, held close to moderate values."""
+    line = np.zeros(x.shape[1])
     for _ in range(50):
-        p = _sigmoid(a @ line)
-        slope = a.T @ (weight * (p - y)) + 0.1 * line
-        line = line - np.linalg.solve((a * (weight * p * (1 - p) + 1e-6)[:, None]).T @ a + 0.1 * np.eye(2), slope)
-    return max(float(line[0]), 1e-3), float(line[1])
+        p = _sigmoid(x @ line)
+        slope = x.T @ (weight * (p - y)) + 0.1 * line
+        line = line - np.linalg.solve((x * (weight * p * (1 - p) + 1e-6)[:, None]).T @ x + 0.1 * np.eye(len(line)), slope)
+    return line
 
 
 def _scores(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
-            scores = model.scores(split_words(part.column("text")))
+            scores = model.scores(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return run

@@ -7,7 +7,7 @@ throughout. Hashes are 64 bits wide and depend on a word's bytes alone, never on
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +19,8 @@ SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWERED_VALUES = _BYTE_VALUES.copy()
 _LOWERED_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
@@ -51,6 +51,7 @@ class Words:
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray  # byte after each word
     first: np.ndarray  # first word of each text, and the number of words at the end
+    _sums: dict[bool, np.ndarray] = field(default_factory=dict, repr=False)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -64,14 +65,19 @@ class Words:
 
     def hashes(self, lower: bool = True) -> np.ndarray:
         """One 64-bit hash for each word, with A-Z read as a-z if ``lower``."""
-        if not len(self):
+        return self.hashes_of(self.starts, self.ends, lower)
+
+    def hashes_of(self, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+        """The same for any pieces of the texts, from running sums that are kept."""
+        if not len(starts):
             return np.zeros(0, np.uint64)
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        up, down = _powers(size)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        values = (_LOWERED_VALUES if lower else _BYTE_VALUES)[self.data]
-        np.cumsum(values * up[: len(values)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        up, down = _powers(1 << max(20, int(len(self.data)).bit_length()))
+        if lower not in self._sums:
+            values = (_LOWERED_VALUES if lower else _BYTE_VALUES)[self.data]
+            self._sums[lower] = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum(values * up[: len(values)], out=self._sums[lower][1:])
+        sums = self._sums[lower]
+        return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -84,20 +90,21 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         begin = end
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of an Arrow array of strings; a null text has none."""
+def split_words(texts: pa.Array, between: np.ndarray = SPACES) -> Words:
+    """The words of an Arrow array of strings; a null text has none. ``between`` tells for each byte
+    value whether it separates words."""
     texts = pc.fill_null(texts, "")
     kind = np.int64 if pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type) else np.int32
     offsets = np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
-    return split_bytes(data, offsets - offsets[0])
+    return split_bytes(data, offsets - offsets[0], between)
 
 
-def split_bytes(data: np.ndarray, offsets: np.ndarray) -> Words:
+def split_bytes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACES) -> Words:
     """The words of texts that lie end to end in ``data``, cut at ``offsets``."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
