@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm.storage import whole_groups
+from kestrel.llm.storage import each_group
 from kestrel.llm.words import mix, slices, split_words
 from kestrel.session import table_path
 
 #: Text in a block, about.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: How many times a history must have been read for its pairs to weigh as much as single words.
 PRIOR = 1000.0
 
@@ -77,7 +77,7 @@ def _vocabulary(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             bucket = (found % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [found[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            rows = [_short(found[order[a:b]], buckets) for a, b in zip(edges[:-1], edges[1:], strict=True)]
             tokens = np.zeros(buckets, np.int64)
             tokens[0] = len(words) + part.num_rows
             yield pa.RecordBatch.from_arrays(
@@ -88,9 +88,8 @@ def _vocabulary(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "bucket"):
-        # Words of one bucket never occur in another, so the table can be counted as a whole.
-        kinds = len(np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for c in table["words"].chunks for x in c])))
+    for table in each_group(batches, "bucket"):
+        kinds = len(np.unique(np.concatenate([_long(x) for x in table["words"].to_pylist()])))
         tokens = int(table["tokens"].to_numpy().sum())
         yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([kinds])], ["tokens", "kinds"])
 
@@ -129,42 +128,44 @@ def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     """What each block must know, by bucket: its words and pairs with its own counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block"):
-            for one in _each(table, "block"):
-                grams = _Grams(one, buckets)
-                parts = list(zip(grams.edges[:-1], grams.edges[1:], strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, one["block"][0].as_py(), np.int32)),
-                        pa.array([grams.keys[a:b].tobytes() for a, b in parts], pa.binary()),
-                        pa.array([_packed(grams.counts[a:b]) for a, b in parts], pa.binary()),
-                    ],
-                    ["bucket", "block", "grams", "counts"],
-                )
+        for texts in each_group(batches, "block"):
+            grams = _Grams(texts, buckets)
+            parts = list(zip(grams.edges[:-1], grams.edges[1:], strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, texts["block"][0].as_py(), np.int32)),
+                    pa.array([_short(grams.keys[a:b], buckets) for a, b in parts], pa.binary()),
+                    pa.array([_packed(grams.counts[a:b]) for a, b in parts], pa.binary()),
+                ],
+                ["bucket", "block", "grams", "counts"],
+            )
 
     return run
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each request, the counts over all blocks, in the order of the request."""
-    for table in whole_groups(batches, "bucket"):
-        for one in _each(table, "bucket"):
-            asked = [np.frombuffer(x.as_buffer(), np.uint64) for c in one["grams"].chunks for x in c]
-            own = np.concatenate([_unpacked(x) for x in one["counts"].to_pylist()])
-            _, place = np.unique(np.concatenate(asked), return_inverse=True)
-            total = np.bincount(place, own).astype(np.int64)[place] if len(place) else own
-            ends = np.cumsum([len(x) for x in asked])
-            counts = [_packed(total[e - len(x) : e]) for e, x in zip(ends, asked, strict=True)]
-            yield from pa.table(
-                {"bucket": one["bucket"], "block": one["block"], "counts": pa.array(counts, pa.binary())}
-            ).combine_chunks().to_batches()
-
-
-def _each(table: pa.Table, key: str) -> Iterator[pa.Table]:
-    keys = table[key].to_numpy()
-    edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        yield table.slice(a, b - a)
+    for requests in each_group(batches, "bucket"):
+        asked = [_long(x) for x in requests["grams"].to_pylist()]
+        own = np.concatenate([_unpacked(x) for x in requests["counts"].to_pylist()])
+        _, place = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(place, own).astype(np.int64)[place] if len(place) else own
+        ends = np.cumsum([len(x) for x in asked])
+        counts = [_packed(total[e - len(x) : e]) for e, x in zip(ends, asked, strict=True)]
+        yield from pa.table(
+            {"bucket": requests["bucket"], "block": requests["block"], "counts": pa.array(counts, pa.binary())}
+        ).combine_chunks().to_batches()
+
+
+def _short(keys: np.ndarray, buckets: int) -> bytes:
+    """Keys of one bucket in six bytes each: what tells them apart within the bucket."""
+    return (keys // np.uint64(buckets)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long(short: bytes) -> np.ndarray:
+    keys = np.zeros((len(short) // 6, 8), np.uint8)
+    keys[:, :6] = np.frombuffer(short, np.uint8).reshape(-1, 6)
+    return keys.view("<u8").ravel()
 
 
 def _packed(counts: np.ndarray) -> bytes:

@@ -17,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm.storage import whole_groups
+from kestrel.llm.storage import each_group
 from kestrel.llm.words import Words, gather, join_words, mix, shingle_hashes, slices, split_bytes, split_words, texts_of
 from kestrel.session import table_path
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 #: Text that is expected to meet in one bucket, before packing.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 BATCH_BYTES = 2 << 20
 NO_ID = 2**63 - 1
 
@@ -152,7 +152,7 @@ def _spans(words: Words, docs: np.ndarray, text: np.ndarray, at: np.ndarray, fir
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words to remove, from all runs of windows that met in a bucket."""
-    for table in whole_groups(batches, "bucket"):
+    for table in each_group(batches, "bucket"):
         heads, texts, found = [], [], []
         for settled, pack in zip(table["settled"].to_pylist(), table["pack"], strict=True):
             pack = pack.as_buffer()

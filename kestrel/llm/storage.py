@@ -46,3 +46,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 def group_bounds(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins, and the number of keys at the end."""
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]]) if len(keys) else np.zeros(1, int)
+
+
+def each_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """One table for each group of batches sorted by ``key``."""
+    for table in whole_groups(batches, key):
+        bounds = group_bounds(table[key].to_numpy())
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield table.slice(begin, end - begin)

@@ -71,6 +71,8 @@ class Words:
         """The same for any pieces of the texts, from running sums that are kept."""
         if not len(starts):
             return np.zeros(0, np.uint64)
+        if len(self.data) > 2 * SLICE_BYTES and len(starts) > 1:
+            return self._hashes_by_part(starts, ends, lower)
         up, down = _powers(1 << max(20, int(len(self.data)).bit_length()))
         if lower not in self._sums:
             values = (_LOWERED_VALUES if lower else _BYTE_VALUES)[self.data]
@@ -79,6 +81,21 @@ class Words:
         sums = self._sums[lower]
         return mix((sums[ends] - sums[starts]) * down[starts])
 
+    def _hashes_by_part(self, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
+        """The same for long texts, part by part, so that the running sums stay short."""
+        out = np.empty(len(starts), np.uint64)
+        part = starts // SLICE_BYTES
+        order = np.argsort(part, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            begin = starts[own].min()
+            piece = Words(self.data[begin : ends[own].max()], starts[own] - begin, ends[own] - begin, self.first[:1])
+            if len(piece.data) > 2 * SLICE_BYTES:  # a very long word: one at a time
+                out[own] = [Words(self.data[a:b], np.array([0]), np.array([b - a]), self.first[:1]).hashes(lower)[0]
+                            for a, b in zip(starts[own], ends[own], strict=True)]
+            else:
+                out[own] = piece.hashes(lower)
+        return out
+
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``limit`` bytes of text, one row at least."""
