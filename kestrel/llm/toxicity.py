@@ -19,7 +19,7 @@ from kestrel.llm.words import Words, mix, slices, split_words
 from kestrel.session import table_path
 
 #: Labelled texts of each class that training takes at most.
-TRAINING_TEXTS = 1200
+TRAINING_TEXTS = 800
 WINDOW, STRIDE = 32, 24
 HIDDEN = 8
 INPUTS = 4
@@ -39,7 +39,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, score) for ``docs`` (doc_id, text; others ignored), from 0 to 1.
 
     ``labelled`` has text and toxic (1 or 0); rows with another label or no text are ignored. At most
-    1,200 texts of each class are taken for training, picked by a hash of the text. Whole texts are
+    800 texts of each class are taken for training, picked by a hash of the text. Whole texts are
     scored, in overlapping windows. A null or empty text has no window and gets the score of the
     mildest text. Without labels of both classes, every score is 0.
     """
