@@ -7,7 +7,6 @@ predictions are the unclipped dot product of a user's and a film's factors. Ids
 
 from __future__ import annotations
 
-import math
 import time
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -23,14 +22,9 @@ DEFAULT_ITERATIONS = 15
 DEFAULT_REG_PARAM = 0.1
 DEFAULT_SEED = 42
 TOP_K = 10
-# Ratings per ALS block: more ratings give more blocks, up to the shuffle partition count.
-RATINGS_PER_BLOCK = 25_000
-
-
-def als_blocks(spark, n_ratings: int) -> int:
-    """Number of user and item blocks for ``n_ratings`` training rows."""
-    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(cap, math.ceil(n_ratings / RATINGS_PER_BLOCK)))
+# User and item blocks of a fit. Starting factors are drawn per block, so another number gives
+# another model: raise it for a larger cluster, and keep it to compare fits.
+DEFAULT_BLOCKS = 8
 
 
 def als_input(rated: DataFrame) -> DataFrame:
@@ -48,8 +42,7 @@ def fit_als(
     iterations: int = DEFAULT_ITERATIONS,
     reg_param: float = DEFAULT_REG_PARAM,
     seed: int = DEFAULT_SEED,
-    n_blocks: int | None = None,
-    n_ratings: int | None = None,
+    n_blocks: int = DEFAULT_BLOCKS,
 ) -> tuple[ALSModel, int]:
     """Fits explicit-feedback ALS; returns the model and the wall time of the fit in ms.
 
@@ -57,8 +50,6 @@ def fit_als(
     """
     spark = rated.sparkSession
     checkpoint_folder_if_any(spark)
-    if n_blocks is None:
-        n_blocks = als_blocks(spark, rated.count() if n_ratings is None else n_ratings)
     als = ALS(
         rank=rank, maxIter=iterations, regParam=reg_param, seed=seed,
         userCol="user_id", itemCol="item_id", ratingCol="rating",

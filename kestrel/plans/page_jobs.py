@@ -14,7 +14,7 @@ from kestrel.operators.classify import (
     DEFAULT_IMPURITY, DEFAULT_MAX_BINS, DEFAULT_MAX_DEPTH, describe_class, fit_tree, predict_classes,
 )
 from kestrel.operators.metrics import hard_auc, mark_best
-from kestrel.operators.tuning import grid, run_trials, sweep
+from kestrel.operators.tuning import data_fingerprint, grid, run_trials, sweep
 from kestrel.session import new_job_folder
 from kestrel.sources.models import save_tree
 from kestrel.sources.pages import unquoted
@@ -96,6 +96,7 @@ def prepare_pages(spark: SparkSession, data_dir: str) -> PageData:
         "split",
         F.when(F.col("label").isNull(), F.lit("score")).otherwise(split_name(split_uniform("urlid"))),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    table.count()  # so that the first fit is timed alone
     return PageData(table, dictionary, n)
 
 
@@ -157,8 +158,9 @@ def tree_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, d
     own = data is None
     data = prepare_pages(spark, data_dir) if own else data
     try:
+        fingerprint = data_fingerprint(data.table)
         parts = [
-            run_trials(spark, name, sweep(name, values, fixed), _tree_trial(data), TRIAL_SCHEMA, f"{out_dir}/trials")
+            run_trials(spark, name, sweep(name, values, fixed), _tree_trial(data), TRIAL_SCHEMA, f"{out_dir}/trials", fingerprint)
             for name, values, fixed in TREE_SWEEPS
         ]
     finally:
@@ -173,7 +175,7 @@ def tree_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, d
 
 def tree_grid(spark: SparkSession, data: PageData, trials_dir: str) -> DataFrame:
     """trial, settings, auc, fit_ms, chosen for the 50 grid trials (highest AUC, last on ties)."""
-    trials = run_trials(spark, "grid", grid(**TREE_GRID), _tree_trial(data), TRIAL_SCHEMA, trials_dir)
+    trials = run_trials(spark, "grid", grid(**TREE_GRID), _tree_trial(data), TRIAL_SCHEMA, trials_dir, data_fingerprint(data.table))
     return mark_best(trials.drop("search"), "auc", higher_is_better=True).select(
         "trial", "impurity", "max_depth", "max_bins", "auc", "fit_ms", "chosen")
 

@@ -14,7 +14,7 @@ from kestrel.operators.metrics import mark_best
 from kestrel.operators.profile import ratings_profile
 from kestrel.operators.requests import normalised_kind
 from kestrel.operators.splits import HOLDOUT_CAP, HOLDOUT_PRESETS, N_FOLDS, kfold_blocks, random_split, user_holdout
-from kestrel.operators.tuning import DEFAULT_PARALLELISM, grid, run_trials, sweep
+from kestrel.operators.tuning import DEFAULT_PARALLELISM, data_fingerprint, grid, run_trials, sweep
 from kestrel.plans.ingest_jobs import film_titles
 from kestrel.session import new_job_folder
 from kestrel.sources.models import load_factor_model, save_factor_model
@@ -40,7 +40,7 @@ def fit_all(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFrame]:
     """The recommender fitted on every rated row with the job's settings, and the profile row."""
     rated = _rated(spark, data_dir)
     profile = ratings_profile(rated).first()
-    model, _ = rec.fit_als(rated, n_ratings=profile["n_ratings"])
+    model, _ = rec.fit_als(rated)
     return model, profile
 
 
@@ -108,8 +108,7 @@ def recommend_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rated = _rated(spark, data_dir)
     profile = ratings_profile(rated)
     profile.write.mode("overwrite").parquet(f"{out_dir}/profile")
-    n = spark.read.parquet(f"{out_dir}/profile").first()["n_ratings"]
-    model, _ = rec.fit_als(rated, n_ratings=n)
+    model, _ = rec.fit_als(rated)
     save_factor_model(model, rec.factor_table(model), out_dir)
     answers = answer_requests(model, read_table(spark, data_dir, "rec_requests"), film_titles(spark, data_dir))
     answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
@@ -125,10 +124,9 @@ def answer_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str)
 # Evaluation -----------------------------------------------------------------------------
 
 
-def evaluate_fit(train: DataFrame, test: DataFrame, rank: int, iterations: int, reg_param: float,
-                 n_train: int | None = None) -> dict:
+def evaluate_fit(train: DataFrame, test: DataFrame, rank: int, iterations: int, reg_param: float) -> dict:
     """Fits on ``train``, scores ``test``: rmse, rmse_scored, n_rows, n_scored, fit_ms."""
-    model, fit_ms = rec.fit_als(train, rank, iterations, reg_param, n_ratings=n_train)
+    model, fit_ms = rec.fit_als(train, rank, iterations, reg_param)
     m = rec.model_rmse(model, test).first().asDict()
     return {**m, "fit_ms": fit_ms}
 
@@ -145,11 +143,11 @@ class RatingSplits:
         self.test = split.filter(F.col("split") == "test").select("user_id", "item_id", "rating")
         self.n_train = self.train.count()
         self.n_validation = self.validation.count()
+        self.fingerprint = f"{data_fingerprint(self.train)} {data_fingerprint(self.validation)}"
 
     def evaluator(self):
         def evaluate(s: dict) -> dict:
-            return {**s, **evaluate_fit(self.train, self.validation, s["rank"], s["iterations"], s["reg_param"],
-                                        self.n_train)}
+            return {**s, **evaluate_fit(self.train, self.validation, s["rank"], s["iterations"], s["reg_param"])}
         return evaluate
 
     def release(self) -> None:
@@ -169,7 +167,7 @@ def als_trial(spark: SparkSession, data_dir: str, rank: int = 10, iterations: in
 
 
 def _als_sweeps(spark, splits: RatingSplits, trials_dir: str) -> DataFrame:
-    parts = [run_trials(spark, name, sweep(name, values, fixed), splits.evaluator(), TRIAL_SCHEMA, trials_dir)
+    parts = [run_trials(spark, name, sweep(name, values, fixed), splits.evaluator(), TRIAL_SCHEMA, trials_dir, splits.fingerprint)
              for name, values, fixed in ALS_SWEEPS]
     out = parts[0]
     for p in parts[1:]:
@@ -178,7 +176,7 @@ def _als_sweeps(spark, splits: RatingSplits, trials_dir: str) -> DataFrame:
 
 
 def _als_grid(spark, splits: RatingSplits, trials_dir: str) -> DataFrame:
-    trials = run_trials(spark, "grid", grid(**ALS_GRID), splits.evaluator(), TRIAL_SCHEMA, trials_dir)
+    trials = run_trials(spark, "grid", grid(**ALS_GRID), splits.evaluator(), TRIAL_SCHEMA, trials_dir, splits.fingerprint)
     return mark_best(trials.drop("search"), "rmse", higher_is_better=False)
 
 
@@ -205,8 +203,7 @@ def als_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = No
         trials = spark.read.parquet(f"{out_dir}/grid")
         best = trials.filter("chosen").first()
         if best is not None:
-            model, _ = rec.fit_als(splits.train, best["rank"], best["iterations"], best["reg_param"],
-                                   n_ratings=splits.n_train)
+            model, _ = rec.fit_als(splits.train, best["rank"], best["iterations"], best["reg_param"])
             save_factor_model(model, rec.factor_table(model), f"{out_dir}/best")
     finally:
         splits.release()
@@ -226,10 +223,12 @@ def als_evaluation_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         trials = _als_grid(spark, splits, f"{out_dir}/trials")
         best = trials.filter("chosen").first()
         if best is None:
-            row = (None, None, None, None, None, None, n_test, None)
+            train = splits.train.select("user_id", "item_id")
+            n_scorable = splits.test.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
+                train.select("item_id").distinct(), "item_id", "left_semi").count()
+            row = (None, None, None, None, None, None, n_test, n_scorable)
         else:
-            model, _ = rec.fit_als(splits.train, best["rank"], best["iterations"], best["reg_param"],
-                                   n_ratings=splits.n_train)
+            model, _ = rec.fit_als(splits.train, best["rank"], best["iterations"], best["reg_param"])
             save_factor_model(model, rec.factor_table(model), f"{out_dir}/best")
             t = rec.model_rmse(model, splits.test).first()
             row = (best["rank"], best["iterations"], best["reg_param"], best["rmse"], t["rmse"], t["rmse_scored"],

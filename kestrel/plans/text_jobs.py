@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.text import approx_vocabulary, tokenize, word_count
 from kestrel.session import new_job_folder
 from kestrel.sources.tables import read_table
-from kestrel.sources.text_io import read_word_counts, write_word_counts
+from kestrel.sources.text_io import write_word_counts
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,13 +19,14 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts every token of the text lines and saves ``(word,count)`` lines to a new folder.
 
-    Returns word, cnt read back from the saved lines, so the counts are computed once.
-    Writing fails, and nothing is written, when ``out_dir`` already exists.
+    Returns word, cnt. Counts are computed once, into a table of their own, since words may hold
+    characters that end a line. Writing fails when ``out_dir`` already exists.
     """
-    out_dir = out_dir or new_job_folder(spark, "word-count")
-    counts = word_count(read_table(spark, data_dir, "text_lines").select("line"))
-    write_word_counts(counts, out_dir)
-    return read_word_counts(spark, out_dir)
+    table = new_job_folder(spark, "word-count-table")
+    word_count(read_table(spark, data_dir, "text_lines").select("line")).write.parquet(table)
+    counts = spark.read.schema("word string, cnt bigint").parquet(table)
+    write_word_counts(counts, out_dir or new_job_folder(spark, "word-count"))
+    return counts
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
