@@ -58,7 +58,7 @@ def tilted_rates(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COP
     solution are replaced by its middle.
     """
     end = F.lit(math.log(max_copies))
-    share = F.col("target") / F.col("source_size")
+    share = F.col("target") / F.expr("nullif(source_size, 0)")
     grows, full = share > 1, share > max_copies * (1 - 1e-12)
     # No text has less than one word, so the tilt lies between log(share) and 0 or 0 and log(max_copies).
     state = stored(
@@ -98,7 +98,7 @@ def copies_to_take(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copi
 
     Returns doc_id, source, size (words; a null text has none), source_size, target (of its source)
     and copies, from 0 to ``max_copies``. Rows equal in doc_id, source and size are one document
-    here and get one row. The outcome depends on the rows alone, not on their order.
+    here and get one row. Documents without words are taken once. The outcome depends on the rows alone, not on their order.
     """
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
     items = stored(
