@@ -97,8 +97,8 @@ def copies_to_take(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copi
     """How often the mix takes each document of ``docs`` (doc_id, text, source; others ignored).
 
     Returns doc_id, source, size (words; a null text has none), source_size, target (of its source)
-    and copies, from 0 to ``max_copies``. Rows equal in doc_id, source and size are one document
-    here and get one row. Documents without words are taken once. The outcome depends on the rows alone, not on their order.
+    copies, from 0 to ``max_copies``, and same. Rows equal in doc_id, source and size are one document
+    here and get one row, with their number in ``same``; each of them is taken ``copies`` times. Documents without words are taken once. The outcome depends on the rows alone, not on their order.
     """
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
     items = stored(
@@ -112,7 +112,7 @@ def copies_to_take(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copi
     # From the longest document on, each takes what brings the words taken closest to the words due.
     turn = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / ROUNDED_TOGETHER))
     item = F.struct(
-        (-F.col("size")).alias("minus_size"), F.xxhash64("doc_id", F.lit(1)).alias("shuffled"), "doc_id", "size",
+        (-F.col("size")).alias("minus_size"), F.xxhash64("doc_id", F.lit(1)).alias("shuffled"), "doc_id", "size", "same",
         (F.col("size") * F.col("same")).cast("double").alias("words"),
         F.exp(F.least(F.col("tilt") * F.col("size"), end)).alias("rate"),
     )
@@ -126,7 +126,7 @@ def copies_to_take(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copi
             f"'owed', seen.owed + x.words * (x.rate - {copies}), 'copies', concat(seen.copies, array({copies}))), seen -> seen.copies)"
         ))
         .select("of", "source_size", "target", F.inline(F.arrays_zip("items", "taken")))
-        .select("items.doc_id", F.col("of").alias("source"), "items.size", "source_size", "target", F.col("taken").alias("copies"))
+        .select("items.doc_id", F.col("of").alias("source"), "items.size", "source_size", "target", F.col("taken").alias("copies"), "items.same")
     )
 
 
@@ -146,7 +146,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the mix takes of every document, repeats counted."""
-    return copies_to_take(spark.read.parquet(table_path(data_dir, "documents"))).select(
+    """The words that the mix takes of every document, repeats counted; repeated rows are returned each."""
+    taken = copies_to_take(spark.read.parquet(table_path(data_dir, "documents")))
+    return taken.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("same")))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )

@@ -73,3 +73,10 @@ def test_shards_are_even_and_slots_gapless(spark):
 
 def test_no_documents(spark):
     assert shards.balanced_shards(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_documents_are_returned_each(spark, tmp_path):
+    data = rows(random.Random(5), 50)
+    spark.createDataFrame(data + data[:7] * 2, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    got = [r.doc_id for r in mixing.document_mix(spark, str(tmp_path)).collect()]
+    assert sorted(got) == sorted([r[0] for r in data + data[:7] * 2])
