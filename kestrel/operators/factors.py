@@ -42,9 +42,13 @@ def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataF
     return joined.withColumn(prediction_col, dot(F.col("_uf"), F.col("_if"))).drop("_uf", "_if")
 
 
+def _block(id_col: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(n_blocks)).cast("int")
+
+
 def _blocks(factors: DataFrame, n_blocks: int, block_col: str) -> DataFrame:
     return (
-        factors.withColumn(block_col, F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+        factors.withColumn(block_col, _block("id", n_blocks))
         .groupBy(block_col)
         .agg(F.collect_list("id").alias(f"{block_col}_ids"), F.collect_list("features").alias(f"{block_col}_vecs"))
     )
@@ -54,7 +58,9 @@ def _block_top_k(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out_q, out_c, out_s = [], [], []
-            for q_ids, q_vecs, c_ids, c_vecs in zip(pdf["_qb_ids"], pdf["_qb_vecs"], pdf["_cb_ids"], pdf["_cb_vecs"]):
+            excluded = pdf["_excluded"] if "_excluded" in pdf else [None] * len(pdf)
+            for q_ids, q_vecs, c_ids, c_vecs, pairs in zip(
+                    pdf["_qb_ids"], pdf["_qb_vecs"], pdf["_cb_ids"], pdf["_cb_vecs"], excluded):
                 qi = np.asarray(q_ids, dtype=np.int64)
                 ci = np.asarray(c_ids, dtype=np.int64)
                 qm = np.vstack([np.asarray(v, dtype=np.float64) for v in q_vecs])
@@ -62,16 +68,22 @@ def _block_top_k(k: int):
                 by_id = np.argsort(ci, kind="stable")
                 ci, cm = ci[by_id], cm[by_id]
                 scores = qm @ cm.T
+                if pairs is not None and len(pairs):
+                    by_query = np.argsort(qi)
+                    q, c = np.array([(p["q"], p["c"]) for p in pairs], dtype=np.int64).T
+                    scores[by_query[np.searchsorted(qi, q, sorter=by_query)], np.searchsorted(ci, c)] = -np.inf
                 keep = min(k, len(ci))
-                # The keep-th best score of each query; every candidate at least as good is
-                # kept, then sorted by (-score, id), so ties at the cut go to the lowest ids.
+                # Every candidate at least as good as the keep-th best is kept, then sorted by
+                # (-score, id), so ties at the cut go to the lowest ids.
                 kth = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
-                for row in range(len(qi)):
-                    cand = np.flatnonzero(scores[row] >= kth[row])
-                    best = cand[np.argsort(-scores[row, cand], kind="stable")[:keep]]
-                    out_q.append(np.full(keep, qi[row]))
-                    out_c.append(ci[best])
-                    out_s.append(scores[row, best])
+                row, cand = np.nonzero((scores >= kth[:, None]) & (scores > -np.inf))
+                order = np.lexsort((cand, -scores[row, cand], row))
+                row, cand = row[order], cand[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < keep
+                row, cand = row[best], cand[best]
+                out_q.append(qi[row])
+                out_c.append(ci[cand])
+                out_s.append(scores[row, cand])
             if out_q:
                 yield pd.DataFrame({"query_id": np.concatenate(out_q), "candidate_id": np.concatenate(out_c),
                                     "score": np.concatenate(out_s)})
@@ -79,11 +91,14 @@ def _block_top_k(k: int):
 
 
 def top_k_by_dot(queries: DataFrame, candidates: DataFrame, k: int, block_size: int = BLOCK_SIZE,
-                 n_queries: int | None = None, n_candidates: int | None = None) -> DataFrame:
+                 n_queries: int | None = None, n_candidates: int | None = None,
+                 excluded: DataFrame | None = None) -> DataFrame:
     """For every query id, the ``k`` candidates with the highest dot product.
 
     Both inputs are factor tables (id, features). Output: query_id, rank (1-based),
-    candidate_id, score, ordered by score descending then candidate id ascending.
+    candidate_id, score, ordered by score descending then candidate id ascending. Pairs in
+    ``excluded`` (query_id, candidate_id; distinct) are left out; each block pair gets its own,
+    at most ``block_size`` squared.
     """
     nq = queries.count() if n_queries is None else n_queries
     nc = candidates.count() if n_candidates is None else n_candidates
@@ -95,6 +110,12 @@ def top_k_by_dot(queries: DataFrame, candidates: DataFrame, k: int, block_size:
     qb = _blocks(queries, bq, "_qb")
     cb = _blocks(candidates, bc, "_cb")
     block_pairs = qb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))).join(cb, "_cb")
+    if excluded is not None:
+        known = excluded.join(queries.select(F.col("id").alias("query_id")), "query_id", "left_semi").join(
+            candidates.select(F.col("id").alias("candidate_id")), "candidate_id", "left_semi")
+        by_blocks = known.groupBy(_block("query_id", bq).alias("_qb"), _block("candidate_id", bc).alias("_cb")).agg(
+            F.collect_list(F.struct(F.col("query_id").alias("q"), F.col("candidate_id").alias("c"))).alias("_excluded"))
+        block_pairs = block_pairs.join(by_blocks, ["_qb", "_cb"], "left")
     winners = block_pairs.mapInPandas(_block_top_k(k), "query_id bigint, candidate_id bigint, score double")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("candidate_id").asc())
     return (

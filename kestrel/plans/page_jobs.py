@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +141,32 @@ def tree_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, imp
     )
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """field, importance, n_splits: what each page field contributes to the default tree.
+
+    The category's one-hot entries count as one field. Importance is the share of the tree's
+    impurity reduction, by training rows; a field that is never split on has 0.
+    """
+    data = prepare_pages(spark, data_dir)
+    try:
+        model, _ = fit_tree(data.part("train"))
+        fields = ["alchemy_category", *page_fields(read_pages(spark, data_dir))]
+        shares = model.featureImportances.toArray()
+    finally:
+        data.release()
+    found = {field: [0.0, 0] for field in fields}
+
+    def field_of(feature: int) -> str:
+        return fields[max(0, feature - data.n_categories + 1)]
+
+    for feature, share in enumerate(shares):
+        found[field_of(feature)][0] += float(share)
+    # The printed tree names the feature of every inner node once after "If".
+    for feature in re.findall(r"If \(feature (\d+) ", model.toDebugString):
+        found[field_of(int(feature))][1] += 1
+    return spark.createDataFrame([(f, *v) for f, v in found.items()], "field string, importance double, n_splits int")
+
+
 def tree_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels every page still to classify with the default tree fitted on train; saves the table."""
     out_dir = (out_dir or new_job_folder(spark, "tree-predict")).rstrip("/")

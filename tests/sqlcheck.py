@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["ratings", "rating_lines", "films", "users", "web_pages", "text_lines", "rec_requests"]
+TABLES = ["ratings", "rating_lines", "films", "genres", "users", "web_pages", "text_lines", "rec_requests"]
 
 
 def norm(v):
