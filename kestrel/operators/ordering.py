@@ -92,11 +92,6 @@ def with_positions(
     return numbered, n
 
 
-def block_of_position(pos, k: int, n: int):
-    """floor((pos - 1) * k / n) + 1, the contiguous block of a 1-based position."""
-    return (F.floor((pos - 1) * F.lit(k) / F.lit(max(n, 1))) + 1).cast("int")
-
-
 def blocks_at(
     df: DataFrame,
     starts: list[int],

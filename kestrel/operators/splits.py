@@ -18,6 +18,8 @@ SPLITS = ["train", "validation", "test"]
 # Per-user holdout presets: name → (first, last) 1-based position of a user's test rows.
 HOLDOUT_PRESETS = {"ua": (1, 10), "ub": (11, 20)}
 HOLDOUT_CAP = 100_000
+# Most test keys that are sent to every task.
+BROADCAST_KEYS = 1_000_000
 N_FOLDS = 5
 
 
@@ -81,15 +83,16 @@ def _first_rows_per_user(rows: DataFrame, stop: int, order_col: str) -> DataFram
     )
 
 
-def _tag_test_copies(rows: DataFrame, test_keys: DataFrame, role_col: str, order_col: str) -> DataFrame:
+def _tag_test_copies(rows: DataFrame, test_keys: DataFrame, role_col: str, order_col: str, few: bool) -> DataFrame:
     """Marks as test the number of copies of each ``order_col`` value given in ``test_keys``.
 
     Rows sharing an order value are identical copies; when only some of them are test rows,
     which ones does not matter, so copies are numbered and the first ones are marked. Only
     rows that match a test key are numbered: the rest of the log is labelled 'base' where it
-    lies, without being shuffled.
+    lies, without being shuffled if the test keys are ``few`` and can be sent to every task.
     """
     per_key = test_keys.groupBy(order_col).agg(F.count(F.lit(1)).alias("_n_test"))
+    per_key = F.broadcast(per_key) if few else per_key
     joined = rows.join(per_key, order_col, "left")
     copy_no = F.row_number().over(Window.partitionBy(order_col).orderBy(order_col))
     matched = (
@@ -121,4 +124,4 @@ def user_holdout(
         shared_folder(rows.sparkSession)
         eligible = eligible.select(order_col).checkpoint()
         eligible = first_rows(eligible, max_test, order_col, "_first").filter(F.col("_first"))
-    return _tag_test_copies(rows, eligible.select(order_col), role_col, order_col)
+    return _tag_test_copies(rows, eligible.select(order_col), role_col, order_col, 0 < max_test <= BROADCAST_KEYS)
