@@ -158,10 +158,9 @@ def _disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float) -> Da
         "pairs",
     )
     with_entity = entities.join(pairs.select("of").distinct(), "of", "left_semi").groupBy("of").agg(F.count_distinct("doc_id").alias("of_docs"))
-    candidates = pairs.select("word").distinct()
     spread = (
         docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("word"))
-        .join(candidates, "word", "left_semi").groupBy("word").agg(F.count("*").alias("word_docs"))
+        .groupBy("word").agg(F.count("*").alias("word_docs"))
     )
     total = F.lit(float(max(2, found.count())))
     information = F.log2(total / F.col("of_docs"))
