@@ -109,25 +109,27 @@ def sensitive_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     and positions count code points, the end not included. A term is a word within 60 characters of
     an entity. It is added if it gives away ``threshold`` of the entity's information and stood
     beside it in three different surroundings, so that copies of a text don't count as evidence.
-    Null and empty texts have no spans. Each row of ``docs`` gives one row, also if ids repeat.
+    Null and empty texts have no spans. Each row of ``docs`` gives one row, also if ids repeat; rows
+    that share an id but not a text keep their own spans.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = stored(
         docs.select(F.col("doc_id").cast("long"), text.alias("text")).select("doc_id", "text", personal_data(F.col("text")).alias("base"))
-        .select("doc_id", "base", F.transform("base", lambda s: _surroundings(F.col("text"), s)).alias("terms")),
+        .select("doc_id", F.xxhash64("text").alias("text_id"), "base", F.transform("base", lambda s: _surroundings(F.col("text"), s)).alias("terms")),
         "found",
     )
     giving_away = _disclosing_terms(docs, found, threshold)
     beside = (
-        found.where(F.size("base") > 0).select("doc_id", F.explode(F.arrays_zip("base", "terms")).alias("x"))
-        .select("doc_id", F.lower("x.base.hit").alias("entity"), F.explode("x.terms").alias("term"))
+        found.where(F.size("base") > 0).select("doc_id", "text_id", F.explode(F.arrays_zip("base", "terms")).alias("x"))
+        .select("doc_id", "text_id", F.lower("x.base.hit").alias("entity"), F.explode("x.terms").alias("term"))
         .join(giving_away, (F.col("entity") == giving_away["of"]) & (F.lower("term.hit") == giving_away["word"]), "left_semi")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("term.start", F.lit(len(PATTERNS)).alias("kind"), "term.end")).alias("more"))
-        .withColumnRenamed("doc_id", "of_doc")
+        .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text"))
+        .agg(F.collect_set(F.struct("term.start", F.lit(len(PATTERNS)).alias("kind"), "term.end")).alias("more"))
     )
     base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     none = F.array().cast(f"array<{SPAN}>")
-    return found.join(beside, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").select(
+    same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_id") == F.col("of_text"))
+    return found.join(beside, same_row, "left").select(
         "doc_id", base.alias("base"), F.array_sort(F.concat(base, F.coalesce("more", none))).alias("spans")
     )
 

@@ -76,6 +76,9 @@ def test_terms_that_give_data_away(spark):
     clean = docs.join(private_data.sensitive_spans(docs), "doc_id").select("doc_id", private_data.sanitised(F.col("text"), F.col("spans")).alias("t"))
     clean = {r.doc_id: r.t for r in clean.collect()}
     assert "Zorbax" not in clean[0] and "[phone]" in clean[0] and clean[100] == text[100]
+    # The same id once more, with a text that has nothing to hide.
+    twice = private_data.sensitive_spans(docs.union(spark.createDataFrame([(0, "nothing here")], docs.schema))).where("doc_id = 0")
+    assert sorted(len(r.spans) for r in twice.collect()) == [0, len(spans[0].spans)]
 
 
 def test_scores_equal_a_plain_backoff_model(spark, monkeypatch):
