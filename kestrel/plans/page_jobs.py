@@ -18,7 +18,7 @@ from kestrel.operators.metrics import hard_auc, mark_best
 from kestrel.operators.tuning import data_fingerprint, grid, run_trials, sweep
 from kestrel.session import new_job_folder
 from kestrel.sources.models import save_tree
-from kestrel.sources.pages import unquoted
+from kestrel.sources.pages import read_page_records, unquoted
 from kestrel.sources.tables import page_fields, read_table
 
 # Tree searches: one-at-a-time sweeps and the full grid (bins change fastest).
@@ -89,8 +89,12 @@ class PageData:
 
 
 def prepare_pages(spark: SparkSession, data_dir: str) -> PageData:
+    """The features of the stored pages."""
+    return page_data(read_pages(spark, data_dir))
+
+
+def page_data(pages: DataFrame) -> PageData:
     """Builds the dictionary and the feature table once and keeps both cached for fitting."""
-    pages = read_pages(spark, data_dir)
     dictionary = feat.category_dictionary(pages).persist(StorageLevel.MEMORY_AND_DISK)
     n = dictionary.count()
     table = feat.assemble_features(pages, dictionary, n, page_fields(pages)).withColumn(
@@ -235,7 +239,25 @@ def tree_classification_job(spark: SparkSession, data_dir: str, out_dir: str | N
     """Default tree: split sizes, pages to score, validation and test AUC; writes the
     dictionary and the scored pages."""
     out_dir = (out_dir or new_job_folder(spark, "tree-job")).rstrip("/")
-    data = prepare_pages(spark, data_dir)
+    return _classified(prepare_pages(spark, data_dir), out_dir)
+
+
+def classify_page_files(spark: SparkSession, train_file: str, score_file: str, out_dir: str | None = None) -> DataFrame:
+    """Labels every page of a tab-separated file with the default tree, trained on another file.
+
+    The train file has a label as its last field. Writes the dictionary, the scored pages and a
+    ``report`` of split sizes and AUC to ``out_dir``; returns the scored pages.
+    """
+    out_dir = (out_dir or new_job_folder(spark, "page-files")).rstrip("/")
+    train, score = (unquoted(read_page_records(spark, path)) for path in (train_file, score_file))
+    pages = train.unionByName(score.withColumn("label", F.lit(None).cast("string")))
+    report = _classified(page_data(pages.withColumn("urlid", F.col("urlid").cast("bigint"))), out_dir)
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/scored")
+
+
+def _classified(data: PageData, out_dir: str) -> DataFrame:
+    spark = data.table.sparkSession
     try:
         data.dictionary.write.mode("overwrite").parquet(f"{out_dir}/dictionary")
         sizes = {r["split"]: r["count"] for r in data.table.groupBy("split").count().collect()}

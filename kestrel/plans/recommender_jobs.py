@@ -15,10 +15,13 @@ from kestrel.operators.profile import ratings_profile
 from kestrel.operators.requests import normalised_kind
 from kestrel.operators.splits import HOLDOUT_CAP, HOLDOUT_PRESETS, N_FOLDS, kfold_blocks, random_split, user_holdout
 from kestrel.operators.tuning import DEFAULT_PARALLELISM, data_fingerprint, grid, run_trials, sweep
-from kestrel.plans.ingest_jobs import film_titles
+from kestrel.plans.ingest_jobs import film_titles, read_ingested_ratings, write_ingested
 from kestrel.session import new_job_folder
+from kestrel.sources.catalogue import read_film_file
 from kestrel.sources.models import load_factor_model, save_factor_model
+from kestrel.sources.rating_lines import parse_lines
 from kestrel.sources.tables import read_rated, read_table
+from kestrel.sources.text_io import read_numbered_lines
 
 # Recommender searches: one-at-a-time sweeps and the full grid (regularisation fastest).
 ALS_SWEEPS = [
@@ -105,14 +108,27 @@ def recommend_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ``out_dir/answers``; returns the answers.
     """
     out_dir = (out_dir or new_job_folder(spark, "recommend")).rstrip("/")
-    rated = _rated(spark, data_dir)
-    profile = ratings_profile(rated)
-    profile.write.mode("overwrite").parquet(f"{out_dir}/profile")
+    return _fitted_answers(_rated(spark, data_dir), read_table(spark, data_dir, "rec_requests"), film_titles(spark, data_dir), out_dir)
+
+
+def _fitted_answers(rated: DataFrame, requests: DataFrame, titles: DataFrame, out_dir: str) -> DataFrame:
+    ratings_profile(rated).write.mode("overwrite").parquet(f"{out_dir}/profile")
     model, _ = rec.fit_als(rated)
     save_factor_model(model, rec.factor_table(model), out_dir)
-    answers = answer_requests(model, read_table(spark, data_dir, "rec_requests"), film_titles(spark, data_dir))
-    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
-    return spark.read.parquet(f"{out_dir}/answers")
+    answer_requests(model, requests, titles).write.mode("overwrite").parquet(f"{out_dir}/answers")
+    return rated.sparkSession.read.parquet(f"{out_dir}/answers")
+
+
+def recommend_from_files(spark: SparkSession, rating_files: str, film_file: str, requests: DataFrame,
+                         out_dir: str | None = None) -> DataFrame:
+    """From raw rating files and the pipe-delimited film file to titled answers to ``requests``.
+
+    Writes the typed ratings and the lines set aside (``out_dir/tables``), then the same as
+    :func:`recommend_job`.
+    """
+    out_dir = (out_dir or new_job_folder(spark, "recommend-files")).rstrip("/")
+    write_ingested(parse_lines(read_numbered_lines(spark, rating_files)), out_dir)
+    return _fitted_answers(read_ingested_ratings(spark, out_dir), requests, read_film_file(spark, film_file), out_dir)
 
 
 def answer_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.text import approx_vocabulary, tokenize, word_count
 from kestrel.session import new_job_folder
 from kestrel.sources.tables import read_table
-from kestrel.sources.text_io import write_word_counts
+from kestrel.sources.text_io import read_text_lines, write_word_counts
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,18 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns word, cnt. Counts are computed once, into a table of their own, since words may hold
     characters that end a line. Writing fails when ``out_dir`` already exists.
     """
+    return _saved_counts(read_table(spark, data_dir, "text_lines").select("line"), out_dir)
+
+
+def word_count_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The same for the text files under ``path``."""
+    return _saved_counts(read_text_lines(spark, path), out_dir)
+
+
+def _saved_counts(lines: DataFrame, out_dir: str | None) -> DataFrame:
+    spark = lines.sparkSession
     table = new_job_folder(spark, "word-count-table")
-    word_count(read_table(spark, data_dir, "text_lines").select("line")).write.parquet(table)
+    word_count(lines).write.parquet(table)
     counts = spark.read.schema("word string, cnt bigint").parquet(table)
     write_word_counts(counts, out_dir or new_job_folder(spark, "word-count"))
     return counts
