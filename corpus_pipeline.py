@@ -19,8 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return near_duplicates.one_of_each_group(docs)
+    """Keep one document of each group linked by four fifths of their runs of words."""
+    return near_duplicates.one_of_each_group(docs, min_percent=80)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

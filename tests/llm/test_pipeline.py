@@ -15,3 +15,13 @@ def test_each_stage_keeps_the_columns_of_documents(spark, sf001):
             before = docs.count()
     last = stored(corpus_pipeline.STAGES[-1][1](spark, docs, sf001), "shards")
     assert last.columns == [*columns, "shard", "slot"] and last.count() == docs.count()
+
+
+def test_texts_that_share_four_fifths_of_their_runs_are_reduced_to_one(spark, sf001):
+    words = [f"w{i}" for i in range(104)]
+    # Of 110 runs, 90 are shared (0.82); of 112, 88 (0.79).
+    near, far = [*words[:94], *(f"n{i}" for i in range(10))], [*words[:92], *(f"f{i}" for i in range(12))]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()] == [1]
+    apart = spark.createDataFrame([(1, " ".join(words)), (3, " ".join(far))], docs.schema)
+    assert corpus_pipeline.drop_near_duplicates(spark, apart, sf001).count() == 2
