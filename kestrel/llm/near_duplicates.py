@@ -4,8 +4,12 @@ A document is the set of its distinct runs of five words. Every set gets 64 minw
 the smallest of its members under 64 hash functions. Two sets agree on a token with a chance
 equal to their similarity, so a tree that branches by tokens brings similar documents into the
 same nodes. A node is branched again while it is large; a small one is compared exhaustively.
-Eight independent trees miss a pair of similarity 0.85 about twice in ten million, or once in
-two thousand where a crowded node was branched three times.
+
+Each branching parts some similar documents, so deep nodes alone would miss links in large groups.
+Nodes that are still crowded after two tokens are therefore visited again once the deep ones have
+been linked: all documents outside the node's largest group meet every other document there.
+Eight independent trees bring a pair of similarity 0.85 together in such a node, or a smaller one,
+but for 4 in 100,000 cases, and a pair of similarity 0.8 but for 3 in 10,000.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from kestrel.session import table_path
 
 TREES = 8
 LEVELS = 8
+#: Crowded nodes of so many tokens are compared in full, whatever deeper ones have found.
+FULL_LEVEL = 2
 #: Nodes with more documents than this are branched again.
 NODE_LIMIT = 1000
 #: Sets whose tokens agree this much less than asked for are still compared in full; with 64
@@ -57,15 +63,12 @@ def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     points = sets.where("n_shingles > 0").join(
         equal.where("point is not null"), (sets.set_id == equal.set_id) & (sets.doc_id == equal.point), "left_semi"
     ).select(F.col("doc_id").alias("point"), "n_shingles", "tokens")
-    nodes = _small_nodes(stored(points.dropDuplicates(["point"]), "points"))
-    near = _by_node(nodes, _candidates(min_percent), "node long, point long")
-    of_point = near.groupBy("point").agg(F.collect_set("node").alias("nodes"))
-    full = (
-        docs.select(F.col("doc_id").cast("long").alias("point"), F.col("text").cast("string"))
-        .join(of_point, "point")
-        .mapInArrow(_full_sets, "node long, point long, members binary")
-    )
-    roots = connected_components(_by_node(full, _confirmed(min_percent), "a long, b long"))
+    points = stored(points.dropDuplicates(["point"]), "points")
+    nodes, crowds = _small_nodes(points)
+    roots = connected_components(_links(docs, nodes, min_percent))
+    if crowds is not None:
+        missed = _links(docs, _unlinked_with_all(crowds, roots).join(points, "point"), min_percent)
+        roots = connected_components(missed.union(roots))
     merged = equal.join(roots, equal.point == roots.id, "left").select(
         "set_id", F.coalesce("root", "point").alias("component_id")
     )
@@ -116,14 +119,28 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _small_nodes(points: DataFrame) -> DataFrame:
-    """Each point's node in every tree: (node, point, n_shingles, tokens), without lone points.
+def _links(docs: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame:
+    """Edges (a, b) that connect the points of each node as their links do."""
+    near = _by_node(nodes, _candidates(min_percent), "node long, point long")
+    of_point = near.groupBy("point").agg(F.collect_set("node").alias("nodes"))
+    full = (
+        docs.select(F.col("doc_id").cast("long").alias("point"), F.col("text").cast("string"))
+        .join(of_point, "point")
+        .mapInArrow(_full_sets, "node long, point long, members binary")
+    )
+    return _by_node(full, _confirmed(min_percent), "a long, b long")
+
+
+def _small_nodes(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each point's node in every tree: (node, point, n_shingles, tokens); and the members of nodes
+    that are crowded at the full level: (node, point), or None without such nodes.
 
     A node that stays large after all levels holds documents that agree on eight tokens. It is
     cut into blocks, and every two blocks meet in a node of their own.
     """
     placed = points.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     placed = placed.withColumn("node", F.expr("xxhash64(tree, tokens[tree])"))
+    crowds = None
     for level in range(1, LEVELS + 1):
         crowded = stored(
             placed.groupBy("node").count().where(F.col("count") > NODE_LIMIT).withColumnRenamed("count", "crowd"),
@@ -131,6 +148,8 @@ def _small_nodes(points: DataFrame) -> DataFrame:
         )
         if crowded.isEmpty():
             break
+        if level == FULL_LEVEL:
+            crowds = stored(placed.join(crowded, "node").select("node", "point"), "crowds")
         placed = placed.join(crowded, "node", "left")
         if level < LEVELS:
             deeper = F.expr(f"xxhash64(node, tokens[tree + {TREES * level}])")
@@ -143,7 +162,29 @@ def _small_nodes(points: DataFrame) -> DataFrame:
                 .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
                 .withColumn("node", F.expr("if(blocks = 1, node, xxhash64(node, least(own, other), greatest(own, other)))"))
             )
-    return placed.select("node", "point", "n_shingles", "tokens")
+    return placed.select("node", "point", "n_shingles", "tokens"), crowds
+
+
+def _unlinked_with_all(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """Smaller nodes (node, point, root) in which the points of a crowded node meet.
+
+    Its largest group, linked already, is cut into blocks, and so are the other points. Every block
+    of the others meets every block of both; two blocks of the largest group needn't meet.
+    """
+    members = crowds.join(roots, crowds.point == roots.id, "left").select("node", "point", F.coalesce("root", "point").alias("root"))
+    groups = members.groupBy("node", "root").agg(F.count("*").alias("size"))
+    sizes = groups.groupBy("node").agg(F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("crowd"))
+    half = NODE_LIMIT // 2
+    split = sizes.where("crowd > largest.size").select(
+        "node", F.col("largest.root").alias("main"), F.expr(f"largest.size div {half} + 1").alias("linked"),
+        F.expr(f"(crowd - largest.size) div {half} + 1").alias("others"),
+    )
+    return (
+        members.join(split, "node")
+        .withColumn("own", F.expr("if(root = main, pmod(xxhash64(point, node), linked), linked + pmod(xxhash64(point, node), others))"))
+        .withColumn("other", F.explode(F.expr("sequence(if(root = main, linked, 0), linked + others - 1)")))
+        .select(F.expr("xxhash64(node, least(own, other), greatest(own, other))").alias("node"), "point", "root")
+    )
 
 
 def _by_node(rows: DataFrame, work, schema: str) -> DataFrame:
@@ -157,12 +198,16 @@ def _by_node(rows: DataFrame, work, schema: str) -> DataFrame:
 
 
 def _candidates(min_percent: int):
-    """Points of a node whose tokens agree with another point's about as much as asked for."""
+    """Points of a node whose tokens agree with another point's about as much as asked for.
+
+    Where the nodes have a column ``root``, points of the same root are linked already.
+    """
     least = max(0.0, min_percent / 100 - SLACK) * TREES * LEVELS
 
     def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
         nodes, points = table["node"].to_numpy(), table["point"].to_numpy()
         sizes = table["n_shingles"].to_numpy()
+        roots = table["root"].to_numpy() if "root" in table.column_names else None
         lists = table["tokens"].combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         tokens = (lists.flatten().to_numpy() & 0xFFFF).astype(np.uint16).reshape(-1, TREES * LEVELS)
@@ -171,6 +216,8 @@ def _candidates(min_percent: int):
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
             for i in range(begin, end - 1):
                 fits = 100 * np.minimum(sizes[i], sizes[i + 1 : end]) >= min_percent * np.maximum(sizes[i], sizes[i + 1 : end])
+                if roots is not None:
+                    fits &= roots[i + 1 : end] != roots[i]
                 if fits.any():
                     found = fits & ((tokens[i + 1 : end] == tokens[i]).sum(1) >= least)
                     near[i + 1 : end] |= found

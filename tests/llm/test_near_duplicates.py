@@ -59,6 +59,19 @@ def test_crowded_nodes_are_branched_and_blocked(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_thousands_of_edited_copies_join_their_original(spark):
+    # Made-up copies with five other words each: 0.853 like the original, but only 0.74 like each other.
+    rng = random.Random(8)
+    words, rows = [f"w{i}" for i in range(320)], [(0, " ".join(f"w{i}" for i in range(320)))]
+    for copy in range(1, 3001):
+        own = list(words)
+        for k, at in enumerate(rng.sample(range(5, 315, 5), 5)):
+            own[at] = f"c{copy}-{k}"
+        rows.append((copy, " ".join(own)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in got if r.component_id != 0] == []
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b c d e f", "s"), (1, "A b c d e f", "t"), (2, None, None), (4, "other words in this text here", "u")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
