@@ -1,14 +1,15 @@
 """Personal data in texts, and the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. A name that
-keeps appearing beside the same number still reveals whose it is, so terms near such data are
-judged by information: a term discloses an entity by their pointwise mutual information over the
-corpus, as a share of what there is to learn about the entity. Terms above a threshold are
-removed with it, and the data itself is generalised to its kind.
+keeps appearing in texts with the same number still reveals whose it is, so the words of such texts
+are judged by information: a term discloses an entity by their pointwise mutual information over the
+corpus, as a share of what there is to learn about the entity. Terms above a threshold are removed
+wherever they occur, and the data itself is generalised to its kind.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -29,13 +30,13 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 SPAN = "struct<start:int,kind:int,end:int>"
 
-#: Characters before and after personal data in which terms are judged.
+#: Characters before and after personal data that tell copies of a text from other texts.
 REACH = 60
 TERM = r"\p{L}[\p{L}\p{M}'-]+"
 #: Share of an entity's information that a term may give away.
 THRESHOLD = 0.8
-#: Different surroundings in which a term must stand beside an entity before it is judged.
-MIN_SURROUNDINGS = 3
+#: How many terms of an entity may be due to chance, on average.
+BY_CHANCE = 0.01
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -106,32 +107,50 @@ def sensitive_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, base, spans): personal data in ``docs`` (doc_id, text), and the same with terms.
 
     Both are arrays of (start, kind, end), by start, then kind; ``kind`` counts in :data:`KINDS`,
-    and positions count code points, the end not included. A term is a word within 60 characters of
-    an entity. It is added if it gives away ``threshold`` of the entity's information and stood
-    beside it in three different surroundings, so that copies of a text don't count as evidence.
-    Null and empty texts have no spans. Each row of ``docs`` gives one row, also if ids repeat; rows
-    that share an id but not a text keep their own spans.
+    and positions count code points, the end not included. A term is a word that gives away
+    ``threshold`` of an entity's information and shares more texts with it than chance explains. It is
+    added wherever it stands outside personal data, also in texts without the entity. Texts in which
+    an entity has the same surroundings count as copies, and as evidence once; an entity with one
+    surrounding has no terms. Null and empty texts have no spans. Each row of ``docs`` gives one
+    row, also if ids repeat; rows that share an id but not a text keep their own spans.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    text, has_data = F.col("text"), F.size("base") > 0
     found = stored(
-        docs.select(F.col("doc_id").cast("long"), text.alias("text")).select("doc_id", "text", personal_data(F.col("text")).alias("base"))
-        .select("doc_id", F.xxhash64("text").alias("text_id"), "base", F.transform("base", lambda s: _surroundings(F.col("text"), s)).alias("terms")),
+        rows.select("doc_id", "text", personal_data(text).alias("base")).select(
+            "doc_id", F.xxhash64("text").alias("text_id"), "base",
+            F.transform("base", lambda s: F.xxhash64(F.transform(_surroundings(text, s), lambda w: F.lower(w["hit"])))).alias("around"),
+            F.when(has_data, _distinct_words(_replaced(text, F.col("base"), lambda span: F.lit(" ")))).alias("words"),
+        ),
         "found",
     )
-    giving_away = _disclosing_terms(docs, found, threshold)
-    beside = (
-        found.where(F.size("base") > 0).select("doc_id", "text_id", F.explode(F.arrays_zip("base", "terms")).alias("x"))
-        .select("doc_id", "text_id", F.lower("x.base.hit").alias("entity"), F.explode("x.terms").alias("term"))
-        .join(giving_away, (F.col("entity") == giving_away["of"]) & (F.lower("term.hit") == giving_away["word"]), "left_semi")
-        .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text"))
-        .agg(F.collect_set(F.struct("term.start", F.lit(len(PATTERNS)).alias("kind"), "term.end")).alias("more"))
+    giving_away = _disclosing_terms(rows, found, threshold)
+    with_terms = (
+        rows.select(F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("of_text"), F.explode(_distinct_words(text)).alias("word"))
+        .join(giving_away, "word", "left_semi").groupBy("of_doc", "of_text").agg(F.collect_set("word").alias("terms"))
     )
-    base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    none = F.array().cast(f"array<{SPAN}>")
-    same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_id") == F.col("of_text"))
-    return found.join(beside, same_row, "left").select(
-        "doc_id", base.alias("base"), F.array_sort(F.concat(base, F.coalesce("more", none))).alias("spans")
+    same_row = F.col("doc_id").eqNullSafe(F.col("of_doc"))
+    terms = F.filter(matches(text, TERM), lambda m: F.array_contains("terms", F.lower(m["hit"])))
+    more = (
+        rows.join(with_terms, same_row & (F.xxhash64("text") == F.col("of_text"))).groupBy("of_doc", "of_text")
+        .agg(F.first("text").alias("text"), F.first("terms").alias("terms"))
+        .select("of_doc", "of_text", F.transform(terms, lambda m: _place(_span(m, len(PATTERNS)))).alias("more"))
     )
+    base, none = F.transform("base", _place), F.array().cast(f"array<{SPAN}>")
+    outside = F.filter(
+        F.coalesce("more", none), lambda t: ~F.exists("base", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+    )
+    return found.join(more, same_row & (F.col("text_id") == F.col("of_text")), "left").select(
+        "doc_id", base.alias("base"), F.array_sort(F.concat(base, outside)).alias("spans")
+    )
+
+
+def _place(span: Column) -> Column:
+    return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"))
+
+
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
 def _surroundings(text: Column, span: Column) -> Column:
@@ -148,38 +167,49 @@ def _surroundings(text: Column, span: Column) -> Column:
 
 
 def _disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """(of, word): terms that give away at least ``threshold`` of what there is to know of an entity."""
-    entities = found.where(F.size("base") > 0).select("doc_id", F.explode(F.arrays_zip("base", "terms")).alias("x")).select(
-        "doc_id", F.lower("x.base.hit").alias("of"), F.transform("x.terms", lambda t: F.lower(t["hit"])).alias("words")
+    """(word): terms that give away at least ``threshold`` of what there is to know of an entity."""
+    # One row for each text and entity in it.
+    entities = (
+        found.where(F.size("base") > 0).withColumn("row", F.monotonically_increasing_id())
+        .select("row", "words", F.explode(F.arrays_zip("base", "around")).alias("x"))
+        .groupBy("row", F.lower("x.base.hit").alias("of")).agg(F.min("x.around").alias("around"), F.first("words").alias("words"))
     )
+    judged = entities.groupBy("of").agg(F.count("*").alias("of_docs"), F.count_distinct("around").alias("of_places")).where("of_places > 1")
     pairs = stored(
-        entities.select("doc_id", "of", F.xxhash64("words").alias("around"), F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("of", "word")
-        .agg(F.count_distinct("doc_id").alias("together"), F.count_distinct("around").alias("surroundings"))
-        .where(F.col("surroundings") >= MIN_SURROUNDINGS),
+        entities.join(judged, "of").select("of", "of_docs", "of_places", "around", F.explode("words").alias("word"))
+        .groupBy("of", "of_docs", "of_places", "word", "around").agg(F.count("*").alias("copies"))
+        .groupBy("of", "of_docs", "of_places", "word").agg(F.sum("copies").alias("together"), F.count("*").alias("places"))
+        .where("places > 1"),
         "pairs",
     )
-    with_entity = entities.join(pairs.select("of").distinct(), "of", "left_semi").groupBy("of").agg(F.count_distinct("doc_id").alias("of_docs"))
-    spread = (
-        docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("word_docs"))
-    )
-    total = F.lit(float(max(2, found.count())))
+    spread = stored(docs.select(F.explode(_distinct_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs")), "spread")
+    total, kinds = F.lit(float(max(2, found.count()))), max(1, spread.count())
     information = F.log2(total / F.col("of_docs"))
     shared = F.log2(total * F.col("together") / (F.col("of_docs") * F.col("word_docs")))
+    # Chernoff's bound on the chance that a word of this frequency is in so many of the entity's places.
+    places, apart = F.col("places"), F.col("of_places") - F.col("places")
+    surprise = places * F.log2(places * total / (F.col("of_places") * F.col("word_docs"))) + F.when(
+        apart > 0, apart * F.log2(apart / F.col("of_places"))
+    ).otherwise(0)
     return stored(
-        pairs.join(with_entity, "of").join(spread, "word").where(shared >= threshold * information).select("of", "word"), "terms"
+        pairs.join(spread, "word").where((shared >= threshold * information) & (surprise >= math.log2(kinds / BY_CHANCE)))
+        .select("word").distinct(),
+        "terms",
     )
 
 
 def sanitised(text: Column, spans: Column) -> Column:
     """A text with its spans replaced by their kind in brackets, and terms by ``[...]``."""
     labels = F.array(*(F.lit("[...]" if kind == "term" else f"[{kind}]") for kind in KINDS))
+    return _replaced(text, spans, lambda span: F.get(labels, span["kind"]))
+
+
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(seen: Column, span: Column) -> Column:
         kept = F.substring(text, seen["at"] + 1, span["start"] - seen["at"])
-        after = F.struct(span["end"].alias("at"), F.concat(seen["text"], kept, F.get(labels, span["kind"])).alias("text"))
+        after = F.struct(span["end"].alias("at"), F.concat(seen["text"], kept, label(span)).alias("text"))
         overlaps = F.struct(F.greatest(seen["at"], span["end"]).alias("at"), seen["text"].alias("text"))
         return F.when(span["start"] >= seen["at"], after).otherwise(overlaps)
 

@@ -81,6 +81,16 @@ def test_terms_that_give_data_away(spark):
     assert sorted(len(r.spans) for r in twice.collect()) == [0, len(spans[0].spans)]
 
 
+def test_terms_far_from_the_data_and_in_other_texts(spark):
+    # Made-up people: the name stands far from a made-up number in two texts, and in one without it.
+    rows = [(i, f"Zorbax {' '.join('pq'[i] * 3 + chr(97 + k) for k in range(26))} calls from {'ab'[i] * 4} +1 (555) 010-4477") for i in range(2)]
+    rows += [(2, "Greetings, Zorbax wrote")] + [(100 + i, "plain text calls from greetings wrote") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    text = dict(rows)
+    terms = {r.doc_id: [text[r.doc_id][s.start : s.end] for s in r.spans if s.kind == 4] for r in private_data.sensitive_spans(docs).collect()}
+    assert {d: t for d, t in terms.items() if t} == {0: ["Zorbax"], 1: ["Zorbax"], 2: ["Zorbax"]}
+
+
 def test_scores_equal_a_plain_backoff_model(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 700)
     rng = random.Random(5)
