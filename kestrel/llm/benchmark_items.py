@@ -53,8 +53,10 @@ def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAI
 
 def without_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED) -> DataFrame:
     """``docs`` without those that contain an item, all columns as they were."""
-    found = contained_items(docs, items, contained).select(F.col("doc_id").alias("__found")).distinct()
-    return docs.join(found, docs["doc_id"].cast("long") == found["__found"], "left_anti")
+    # By text, as ids may be null or repeat.
+    text_id = F.xxhash64(docs["text"].cast("string"))
+    found = contained_items(docs.select(text_id.alias("doc_id"), "text"), items, contained)
+    return docs.join(found.select(F.col("doc_id").alias("__found")).distinct(), text_id == F.col("__found"), "left_anti")
 
 
 def documents_with_test_items(spark: SparkSession, data_dir: str) -> DataFrame:

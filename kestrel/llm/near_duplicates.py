@@ -78,9 +78,25 @@ def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, min_percent: int = 85) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns as they were."""
-    dropped = near_duplicates(docs, min_percent).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].cast("long") == dropped["__dropped"], "left_anti")
+    """``docs`` with one row of each near-duplicate group, all columns as they were.
+
+    Texts are grouped, whatever their ids; the row with the smallest doc_id stays, one with a null
+    doc_id only if there is no other. Rows without words all stay.
+    """
+    text_id = F.xxhash64(docs["text"].cast("string"))
+    groups = near_duplicates(docs.select(text_id.alias("doc_id"), "text"), min_percent).where("n_shingles > 0")
+    groups = groups.select(F.col("doc_id").alias("__text"), "component_id").distinct()
+    keys = docs.select(docs["doc_id"].cast("long").alias("__doc"), text_id.alias("__text")).groupBy("__doc", "__text").agg(F.count("*").alias("copies"))
+    members = keys.join(groups, "__text").withColumn("place", F.struct(F.col("__doc").isNull().alias("unnamed"), "__doc", "__text"))
+    first = members.groupBy("component_id").agg(F.min("place").alias("first"))
+    several = stored(
+        members.join(first, "component_id").withColumn("stays", F.expr("place <=> first"))
+        .where("not stays or copies > 1").select("__doc", "__text", "stays"),
+        "several",
+    )
+    same_row = docs["doc_id"].cast("long").eqNullSafe(F.col("__doc")) & (text_id == F.col("__text"))
+    repeated = docs.join(several.where("stays"), same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(several, same_row, "left_anti").union(repeated)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,11 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` without those that score a half or more, all columns as they were."""
-    toxic = toxicity_scores(docs, labelled).where("score >= 0.5").select(F.col("doc_id").alias("__toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"].cast("long") == toxic["__toxic"], "left_anti")
+    # By text, as ids may be null or repeat.
+    text_id = F.xxhash64(docs["text"].cast("string"))
+    scores = toxicity_scores(docs.select(text_id.alias("doc_id"), "text"), labelled)
+    toxic = scores.where("score >= 0.5").select(F.col("doc_id").alias("__toxic")).distinct()
+    return docs.join(toxic, text_id == toxic["__toxic"], "left_anti")
 
 
 def held_out(doc_id: Column) -> Column:
