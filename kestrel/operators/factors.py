@@ -3,25 +3,38 @@
 A factor table has one row per id: ``id bigint, features array<float|double>``. The
 prediction for a (user, film) pair is the dot product of their two vectors, unclipped.
 
-Top-k lists are exact. Each side is cut into blocks of a bounded number of ids, every query
-block meets every candidate block once, and a vectorised task multiplies the two blocks and
-keeps only the k best candidates per query (best score first, lowest id on ties). A final
-per-query ``row_number`` merges the block winners. No step emits all pairs or gathers more
-than one block per side in a task.
+Top-k lists are exact. Each side is cut into blocks of a bounded number of ids, and a vectorised
+task multiplies two blocks and keeps only the k best candidates per query (best score first,
+lowest id on ties). A final per-query ``row_number`` merges the block winners. No step emits all
+pairs or gathers more than one block per side in a task.
+
+A dot product is at most the product of both lengths. Candidates are therefore blocked by length:
+the longest come first, and what a query finds there tells how long a vector must be to enter its
+list. Blocks of shorter ones are skipped.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import shared_folder
+
 # Ids per block in the top-k search: a block pair's score matrix is at most this squared.
 BLOCK_SIZE = 2048
+# Lengths are told apart in steps of a twelfth power of two, down to 1/32 of the longest.
+STEPS = 12
+LAST_STEP = 60
+# Query blocks that read the same copy of a candidate block.
+QUERIES_PER_COPY = 64
+# Share by which a bound is raised, so that rounding never hides a candidate.
+SLACK = 1e-6
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -42,16 +55,64 @@ def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataF
     return joined.withColumn(prediction_col, dot(F.col("_uf"), F.col("_if"))).drop("_uf", "_if")
 
 
-def _block(id_col: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(n_blocks)).cast("int")
+@dataclass
+class Tiers:
+    """Candidates in blocks, longest vectors first.
 
+    ``table`` has id, features and block; tier t has the blocks from ``starts[t]`` to ``starts[t + 1] - 1``
+    and no vector longer than ``longest[t]``.
+    """
 
-def _blocks(factors: DataFrame, n_blocks: int, block_col: str) -> DataFrame:
-    return (
-        factors.withColumn(block_col, _block("id", n_blocks))
-        .groupBy(block_col)
-        .agg(F.collect_list("id").alias(f"{block_col}_ids"), F.collect_list("features").alias(f"{block_col}_vecs"))
-    )
+    table: DataFrame
+    starts: list[int]
+    longest: list[float]
+
+
+def length(features: Column) -> Column:
+    return F.sqrt(dot(features, features))
+
+
+def by_length(candidates: DataFrame, block_size: int = BLOCK_SIZE) -> Tiers:
+    """Cuts candidates into tiers of one block at least and blocks of about ``block_size`` ids."""
+    measured = candidates.select("id", "features", length(F.col("features")).alias("_length"))
+    longest = measured.agg(F.max("_length")).first()[0] or 0.0
+    step = F.least(F.lit(LAST_STEP), F.floor(-STEPS * F.log2(F.col("_length") / F.lit(longest)) + SLACK)).cast("int") if longest else F.lit(0)
+    stepped = measured.withColumn("_step", F.coalesce(step, F.lit(LAST_STEP)))
+    counts = sorted((r["_step"], r["count"]) for r in stepped.groupBy("_step").count().collect())  # at most LAST_STEP + 1
+    tiers: list[list[int]] = []  # first step, last step, ids
+    for s, n in counts:
+        if tiers and tiers[-1][2] < block_size:
+            tiers[-1][1:] = [s, tiers[-1][2] + n]
+        else:
+            tiers.append([s, s, n])
+    starts, block = [0], F.lit(None)
+    for first, last, n in tiers:
+        n_blocks = max(1, math.ceil(n / block_size))
+        block = F.when(F.col("_step").between(first, last), starts[-1] + F.pmod(F.xxhash64(F.col("id").cast("bigint")), F.lit(n_blocks))).otherwise(block)
+        starts.append(starts[-1] + n_blocks)
+    return Tiers(stepped.select("id", "features", block.cast("int").alias("block")), starts,
+                 [longest * 2.0 ** (-first / STEPS) * (1 + SLACK) for first, _, _ in tiers])
+
+
+def still_open(queries: DataFrame, found: DataFrame, k: int, tiers: Tiers) -> DataFrame:
+    """id, features, last: queries whose lists may change beyond the first tier, and the last tier that can.
+
+    ``found`` are the winners of the first tier (query_id, score). A query without ``k`` of them, or with a
+    negative one among them, has to see everything.
+    """
+    worst = found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("_n"), F.min("score").alias("_worst"))
+    needed = F.when((F.col("_n") >= k) & (F.col("_worst") > 0), F.col("_worst") / length(F.col("features"))).otherwise(0.0)
+    last = F.size(F.filter(F.array(*map(F.lit, tiers.longest)), lambda most: most >= F.col("_needed"))) - 1
+    return queries.join(worst, "id", "left").withColumn("_needed", needed).select("id", "features", last.alias("last")).filter("last > 0")
+
+
+def _hashed(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("id").cast("bigint")), F.lit(n_blocks)).cast("int")
+
+
+def _in_blocks(rows: DataFrame, block_col: str, *also: str) -> DataFrame:
+    return rows.groupBy(block_col, *also).agg(
+        F.collect_list("id").alias(f"{block_col}_ids"), F.collect_list("features").alias(f"{block_col}_vecs"))
 
 
 def _block_top_k(k: int):
@@ -90,9 +151,31 @@ def _block_top_k(k: int):
     return run
 
 
+def block_pairs(queries: DataFrame, tiers: Tiers, first: int, n_blocks: int, excluded: DataFrame | None = None) -> DataFrame:
+    """The pairs of blocks to multiply: one row each, with ids and vectors of both.
+
+    ``queries`` (id, features, last) meet the tiers from ``first`` to their own last one, in ``n_blocks``
+    blocks for each last tier. Candidate blocks are copied for every 64 query blocks, so that none of
+    them draws all queries into one task.
+    """
+    spread = queries.withColumn("_qb", F.col("last") * n_blocks + _hashed(n_blocks))
+    copies = math.ceil(n_blocks / QUERIES_PER_COPY)
+    end = F.element_at(F.array(*map(F.lit, tiers.starts[1:])), F.col("last") + 1) - 1
+    left = _in_blocks(spread, "_qb", "last").withColumn("_cb", F.explode(F.sequence(F.lit(tiers.starts[first]), end))).withColumn(
+        "_copy", F.col("_qb") % copies)
+    own = tiers.table.filter(F.col("block") >= tiers.starts[first]).withColumnRenamed("block", "_cb")
+    right = _in_blocks(own, "_cb").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    pairs = left.join(right, ["_cb", "_copy"])
+    if excluded is not None:
+        known = excluded.join(spread.select(F.col("id").alias("query_id"), "_qb"), "query_id").join(
+            own.select(F.col("id").alias("candidate_id"), "_cb"), "candidate_id")
+        pairs = pairs.join(known.groupBy("_qb", "_cb").agg(
+            F.collect_list(F.struct(F.col("query_id").alias("q"), F.col("candidate_id").alias("c"))).alias("_excluded")), ["_qb", "_cb"], "left")
+    return pairs
+
+
 def top_k_by_dot(queries: DataFrame, candidates: DataFrame, k: int, block_size: int = BLOCK_SIZE,
-                 n_queries: int | None = None, n_candidates: int | None = None,
-                 excluded: DataFrame | None = None) -> DataFrame:
+                 n_queries: int | None = None, excluded: DataFrame | None = None) -> DataFrame:
     """For every query id, the ``k`` candidates with the highest dot product.
 
     Both inputs are factor tables (id, features). Output: query_id, rank (1-based),
@@ -100,23 +183,22 @@ def top_k_by_dot(queries: DataFrame, candidates: DataFrame, k: int, block_size:
     ``excluded`` (query_id, candidate_id; distinct) are left out; each block pair gets its own,
     at most ``block_size`` squared.
     """
-    nq = queries.count() if n_queries is None else n_queries
-    nc = candidates.count() if n_candidates is None else n_candidates
-    if nq == 0 or nc == 0:
-        spark = queries.sparkSession
+    spark, schema = queries.sparkSession, "query_id bigint, candidate_id bigint, score double"
+    n_blocks = math.ceil((queries.count() if n_queries is None else n_queries) / block_size)
+    tiers = by_length(candidates, block_size)
+    if n_blocks == 0 or not tiers.longest:
         return spark.createDataFrame([], "query_id bigint, rank int, candidate_id bigint, score double")
-    bq = max(1, math.ceil(nq / block_size))
-    bc = max(1, math.ceil(nc / block_size))
-    qb = _blocks(queries, bq, "_qb")
-    cb = _blocks(candidates, bc, "_cb")
-    block_pairs = qb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))).join(cb, "_cb")
-    if excluded is not None:
-        known = excluded.join(queries.select(F.col("id").alias("query_id")), "query_id", "left_semi").join(
-            candidates.select(F.col("id").alias("candidate_id")), "candidate_id", "left_semi")
-        by_blocks = known.groupBy(_block("query_id", bq).alias("_qb"), _block("candidate_id", bc).alias("_cb")).agg(
-            F.collect_list(F.struct(F.col("query_id").alias("q"), F.col("candidate_id").alias("c"))).alias("_excluded"))
-        block_pairs = block_pairs.join(by_blocks, ["_qb", "_cb"], "left")
-    winners = block_pairs.mapInPandas(_block_top_k(k), "query_id bigint, candidate_id bigint, score double")
+    queries = queries.select("id", "features")
+    winners = block_pairs(queries.withColumn("last", F.lit(0)), tiers, 0, n_blocks, excluded).mapInPandas(_block_top_k(k), schema)
+    if len(tiers.longest) > 1:
+        shared_folder(spark)
+        winners = _best(winners, k).select("query_id", "candidate_id", "score").checkpoint()
+        rest = block_pairs(still_open(queries, winners, k, tiers), tiers, 1, n_blocks, excluded)
+        winners = winners.unionByName(rest.mapInPandas(_block_top_k(k), schema))
+    return _best(winners, k)
+
+
+def _best(winners: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("candidate_id").asc())
     return (
         winners.withColumn("rank", F.row_number().over(w))

@@ -1,19 +1,23 @@
 """The recommender: explicit-feedback ALS from ``pyspark.ml``, its factors and its lists.
 
 Ratings are fitted as stored (repeated rows each count, values are not clipped) and
-predictions are the unclipped dot product of a user's and a film's factors. Ids must fit in
-32 bits for ALS; they are cast on the way in and widened again on the way out.
+predictions are the unclipped dot product of a user's and a film's factors.
+
+ALS itself takes ids of 32 bits. Where a log has larger ones, all its ids are numbered, and the
+dictionaries stay with the model: everything that leaves it carries the log's own ids.
 """
 
 from __future__ import annotations
 
 import time
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.metrics import rmse
+from kestrel.operators.ordering import dense_index
 from kestrel.session import checkpoint_folder_if_any
 
 # Settings of the recommender job: rank, iterations, regularisation.
@@ -27,6 +31,65 @@ TOP_K = 10
 DEFAULT_BLOCKS = 8
 
 
+@dataclass
+class IdCodes:
+    """The number that stands for each user and film: tables (id bigint, code int), in order of id."""
+
+    users: DataFrame
+    items: DataFrame
+
+    def encode(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows`` with codes for those of user_id and item_id that it has.
+
+        Unknown ids are dropped, or with ``how='left'`` become -1, which stands for none.
+        """
+        for side, key in ((self.users, "user_id"), (self.items, "item_id")):
+            if key in rows.columns:
+                codes = side.select(F.col("id").alias(key), F.col("code").alias("_code"))
+                rows = rows.join(codes, key, how).withColumn(key, F.coalesce("_code", F.lit(-1))).drop("_code")
+        return rows
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ids for those of user_id and item_id that it has."""
+        for side, key in ((self.users, "user_id"), (self.items, "item_id")):
+            if key in rows.columns:
+                ids = side.select(F.col("code").alias(key), F.col("id").alias("_id"))
+                rows = rows.join(ids, key).withColumn(key, F.col("_id")).drop("_id")
+        return rows
+
+
+def id_codes(rated: DataFrame) -> IdCodes | None:
+    """Codes for the ids of ``rated``, or None if all ids fit in 32 bits as they are."""
+    columns = ("user_id", "item_id")
+    if all(rated.schema[c].dataType.simpleString() == "int" for c in columns):
+        return None
+    ends = rated.agg(*(f(c) for c in columns for f in (F.min, F.max))).first()
+    if all(v is None or -(2**31) <= v < 2**31 for v in ends):
+        return None
+    return IdCodes(*(dense_index(rated, c, "code").withColumnRenamed(c, "id") for c in columns))
+
+
+@dataclass
+class FactorModel:
+    """A fitted recommender: the ALS model, and the codes of its ids where it has any."""
+
+    als: ALSModel
+    codes: IdCodes | None = None
+
+    @property
+    def userFactors(self) -> DataFrame:
+        return self._factors(self.als.userFactors, "user_id")
+
+    @property
+    def itemFactors(self) -> DataFrame:
+        return self._factors(self.als.itemFactors, "item_id")
+
+    def _factors(self, factors: DataFrame, key: str) -> DataFrame:
+        if self.codes is None:
+            return factors
+        return self.codes.decode(factors.withColumnRenamed("id", key)).select(F.col(key).alias("id"), "features")
+
+
 def als_input(rated: DataFrame) -> DataFrame:
     """user_id int, item_id int, rating: the columns ALS reads."""
     return rated.select(
@@ -43,10 +106,11 @@ def fit_als(
     reg_param: float = DEFAULT_REG_PARAM,
     seed: int = DEFAULT_SEED,
     n_blocks: int = DEFAULT_BLOCKS,
-) -> tuple[ALSModel, int]:
+) -> tuple[FactorModel, int]:
     """Fits explicit-feedback ALS; returns the model and the wall time of the fit in ms.
 
-    Lineage is cut every 10 iterations when the session has a checkpoint folder.
+    Lineage is cut every 10 iterations when the session has a checkpoint folder. Columns of 32 bits
+    are taken as they are; wider ones are looked through first for ids that need codes.
     """
     spark = rated.sparkSession
     checkpoint_folder_if_any(spark)
@@ -56,14 +120,18 @@ def fit_als(
         implicitPrefs=False, nonnegative=False, coldStartStrategy="nan",
         numUserBlocks=n_blocks, numItemBlocks=n_blocks, checkpointInterval=10,
     )
+    codes = id_codes(rated)
+    if codes is not None:
+        codes = IdCodes(codes.users.checkpoint(), codes.items.checkpoint())
+        rated = codes.encode(rated.select("user_id", "item_id", "rating"))
     data = als_input(rated)
     t0 = time.perf_counter()
     model = als.fit(data)
     fit_ms = int(round((time.perf_counter() - t0) * 1000))
-    return model, fit_ms
+    return FactorModel(model, codes), fit_ms
 
 
-def factor_table(model: ALSModel) -> DataFrame:
+def factor_table(model: FactorModel) -> DataFrame:
     """side ('user' or 'item'), id bigint, features array<float>: one row per fitted id."""
     users = model.userFactors.select(F.lit("user").alias("side"), F.col("id").cast("bigint"), "features")
     items = model.itemFactors.select(F.lit("item").alias("side"), F.col("id").cast("bigint"), "features")
@@ -79,51 +147,54 @@ def repeats_counted(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def model_rmse(model: ALSModel, rows: DataFrame) -> DataFrame:
+def predictions(model: FactorModel, counted: DataFrame) -> DataFrame:
+    """``counted`` rows (see :func:`repeats_counted`) with ``prediction``, NaN for cold users and films."""
+    if model.codes is not None:
+        counted = model.codes.encode(counted, "left")
+    scored = model.als.transform(counted.select(F.col("user_id").cast("int"), F.col("item_id").cast("int"), "rating", "weight"))
+    return scored.withColumn("prediction", F.col("prediction").cast("double"))
+
+
+def model_rmse(model: FactorModel, rows: DataFrame) -> DataFrame:
     """rmse, rmse_scored, n_rows, n_scored of the model on ``rows`` (see ``metrics.rmse``).
 
     Rows whose user or film was not in the fitting rows are unscorable and count only in
-    n_rows.
+    n_rows. Rows that have a ``weight`` are taken as counted already.
     """
-    distinct = repeats_counted(rows)
-    scored = model.transform(
-        distinct.select(F.col("user_id").cast("int"), F.col("item_id").cast("int"), "rating", "weight")
-    )
-    scored = scored.withColumn("prediction", F.col("prediction").cast("double"))
-    return rmse(scored, weight_col="weight")
+    return rmse(predictions(model, rows if "weight" in rows.columns else repeats_counted(rows)), weight_col="weight")
 
 
-def _explode_lists(recs: DataFrame, key: str, other: str, list_col: str) -> DataFrame:
-    return recs.select(F.col(key).cast("bigint").alias(key), F.posexplode(list_col).alias("_pos", "_r")).select(
-        key,
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col(f"_r.{other}").cast("bigint").alias(other),
+def _explode_lists(model: FactorModel, recs: DataFrame, key: str, other: str) -> DataFrame:
+    rows = recs.select(key, F.posexplode("recommendations").alias("_pos", "_r")).select(
+        key, (F.col("_pos") + 1).cast("int").alias("rank"), F.col(f"_r.{other}").alias(other),
         F.col("_r.rating").cast("double").alias("score"),
     )
+    rows = rows if model.codes is None else model.codes.decode(rows)
+    return rows.select(F.col(key).cast("bigint"), "rank", F.col(other).cast("bigint"), "score")
 
 
-def recommend_all_users(model: ALSModel, k: int = TOP_K) -> DataFrame:
+def recommend_all_users(model: FactorModel, k: int = TOP_K) -> DataFrame:
     """user_id, rank, item_id, score: the k best films for every fitted user, rated ones included."""
-    return _explode_lists(model.recommendForAllUsers(k), "user_id", "item_id", "recommendations")
+    return _explode_lists(model, model.als.recommendForAllUsers(k), "user_id", "item_id")
 
 
-def recommend_all_items(model: ALSModel, k: int = TOP_K) -> DataFrame:
+def recommend_all_items(model: FactorModel, k: int = TOP_K) -> DataFrame:
     """item_id, rank, user_id, score: the k best users for every fitted film."""
-    return _explode_lists(model.recommendForAllItems(k), "item_id", "user_id", "recommendations")
+    return _explode_lists(model, model.als.recommendForAllItems(k), "item_id", "user_id")
 
 
-def _int_ids(ids: DataFrame, col: str) -> DataFrame:
-    c = F.col(col)
-    return ids.filter(c.between(-(2**31), 2**31 - 1)).select(c.cast("int").alias(col)).distinct()
+def _int_ids(model: FactorModel, ids: DataFrame, col: str) -> DataFrame:
+    c, ids = F.col(col), ids.select(col).distinct()
+    if model.codes is not None:
+        return model.codes.encode(ids)
+    return ids.filter(c.between(-(2**31), 2**31 - 1)).select(c.cast("int").alias(col))
 
 
-def recommend_for_users(model: ALSModel, user_ids: DataFrame, k: int = TOP_K) -> DataFrame:
+def recommend_for_users(model: FactorModel, user_ids: DataFrame, k: int = TOP_K) -> DataFrame:
     """user_id, rank, item_id, score for the distinct fitted users among ``user_ids.user_id``."""
-    return _explode_lists(model.recommendForUserSubset(_int_ids(user_ids, "user_id"), k),
-                          "user_id", "item_id", "recommendations")
+    return _explode_lists(model, model.als.recommendForUserSubset(_int_ids(model, user_ids, "user_id"), k), "user_id", "item_id")
 
 
-def recommend_for_items(model: ALSModel, item_ids: DataFrame, k: int = TOP_K) -> DataFrame:
+def recommend_for_items(model: FactorModel, item_ids: DataFrame, k: int = TOP_K) -> DataFrame:
     """item_id, rank, user_id, score for the distinct fitted films among ``item_ids.item_id``."""
-    return _explode_lists(model.recommendForItemSubset(_int_ids(item_ids, "item_id"), k),
-                          "item_id", "user_id", "recommendations")
+    return _explode_lists(model, model.als.recommendForItemSubset(_int_ids(model, item_ids, "item_id"), k), "item_id", "user_id")

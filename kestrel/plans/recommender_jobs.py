@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from kestrel.functions.hashing import split_uniform
 from kestrel.operators import recommend as rec
 from kestrel.operators.metrics import mark_best
 from kestrel.operators.profile import ratings_profile
 from kestrel.operators.requests import normalised_kind
 from kestrel.operators.splits import HOLDOUT_CAP, HOLDOUT_PRESETS, N_FOLDS, kfold_blocks, random_split, user_holdout
-from kestrel.operators.tuning import DEFAULT_PARALLELISM, data_fingerprint, grid, run_trials, sweep
+from kestrel.operators.tuning import better_half, data_fingerprint, grid, run_trials, sweep
 from kestrel.plans.ingest_jobs import film_titles, read_ingested_ratings, write_ingested
 from kestrel.session import new_job_folder
 from kestrel.sources.catalogue import read_film_file
@@ -30,6 +30,13 @@ ALS_SWEEPS = [
     ("reg_param", [0.05, 0.1, 1.0, 5.0, 10.0], {"rank": 10, "iterations": 10, "reg_param": 0.1}),
 ]
 ALS_GRID = {"rank": [5, 10, 15, 20, 25], "iterations": [5, 10, 15, 20, 25], "reg_param": [0.05, 0.1, 1.0, 5.0, 10.0]}
+# Blocks of each fit of a search, and grid trials fitted at the same time. A fit then spends less of its
+# time on scheduling. Both are fixed, as another number of blocks gives another model: raise them for
+# larger logs. Sweeps fit one trial at a time, since their fit times are compared.
+SEARCH_BLOCKS = 2
+GRID_PARALLELISM = 8
+# Rounds of the halving search; each doubles the share of users, the last one has all.
+HALVING_ROUNDS = 7
 TRIAL_SCHEMA = ("rank int, iterations int, reg_param double, rmse double, rmse_scored double, "
                 "n_rows bigint, n_scored bigint, fit_ms bigint")
 ANSWER_COLUMNS = ["request_id", "kind", "target_id", "rank", "other_id", "score", "title"]
@@ -39,7 +46,7 @@ def _rated(spark, data_dir):
     return read_rated(spark, data_dir).select("seq", "user_id", "item_id", "rating", "ts")
 
 
-def fit_all(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFrame]:
+def fit_all(spark: SparkSession, data_dir: str) -> tuple[rec.FactorModel, DataFrame]:
     """The recommender fitted on every rated row with the job's settings, and the profile row."""
     rated = _rated(spark, data_dir)
     profile = ratings_profile(rated).first()
@@ -74,7 +81,7 @@ def recommend_all_items(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/recommendations")
 
 
-def answer_requests(model: ALSModel, requests: DataFrame, titles: DataFrame) -> DataFrame:
+def answer_requests(model: rec.FactorModel, requests: DataFrame, titles: DataFrame) -> DataFrame:
     """request_id, kind, target_id, rank, other_id, score, title for each answerable request.
 
     Lists are computed once per distinct target and joined back to every request naming it,
@@ -133,39 +140,58 @@ def recommend_from_files(spark: SparkSession, rating_files: str, film_file: str,
 
 def answer_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Answers every request from a model saved by :func:`als_fit` without refitting."""
-    model = load_factor_model(model_dir)
+    model = load_factor_model(spark, model_dir)
     return answer_requests(model, read_table(spark, data_dir, "rec_requests"), film_titles(spark, data_dir))
 
 
 # Evaluation -----------------------------------------------------------------------------
 
 
-def evaluate_fit(train: DataFrame, test: DataFrame, rank: int, iterations: int, reg_param: float) -> dict:
+def evaluate_fit(train: DataFrame, test: DataFrame, rank: int, iterations: int, reg_param: float,
+                 n_blocks: int = SEARCH_BLOCKS) -> dict:
     """Fits on ``train``, scores ``test``: rmse, rmse_scored, n_rows, n_scored, fit_ms."""
-    model, fit_ms = rec.fit_als(train, rank, iterations, reg_param)
+    model, fit_ms = rec.fit_als(train, rank, iterations, reg_param, n_blocks=n_blocks)
     m = rec.model_rmse(model, test).first().asDict()
     return {**m, "fit_ms": fit_ms}
 
 
 class RatingSplits:
-    """Train, validation and test rows of the hashed split, cached while a search runs."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        split = random_split(_rated(spark, data_dir), ["user_id", "item_id"])
-        self.train = split.filter(F.col("split") == "train").select("user_id", "item_id", "rating").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        self.validation = split.filter(F.col("split") == "validation").select("user_id", "item_id", "rating").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        self.test = split.filter(F.col("split") == "test").select("user_id", "item_id", "rating")
+    """Train, validation and test rows of the hashed split, cached while a search runs.
+
+    Ids are turned into 32-bit ones once, with ``codes`` where they need any, and repeated
+    validation rows are counted once, so that no trial does either again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, n_blocks: int = SEARCH_BLOCKS):
+        self.n_blocks = n_blocks
+        rated = random_split(_rated(spark, data_dir), ["user_id", "item_id"]).withColumn("user_u", split_uniform("user_id"))
+        self.codes = rec.id_codes(rated)
+        rated = (rated if self.codes is None else self.codes.encode(rated)).withColumn("user_id", F.col("user_id").cast("int"))
+        rated = rated.withColumn("item_id", F.col("item_id").cast("int"))
+        part = lambda name: rated.filter(F.col("split") == name).select("user_id", "item_id", "rating", "user_u")
+        self.train = part("train").persist(StorageLevel.MEMORY_AND_DISK)
+        self.validation = part("validation").groupBy("user_id", "item_id", "rating", "user_u").agg(
+            F.count(F.lit(1)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.test = part("test")
         self.n_train = self.train.count()
-        self.n_validation = self.validation.count()
-        self.fingerprint = f"{data_fingerprint(self.train)} {data_fingerprint(self.validation)}"
+        self.n_validation = self.validation.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+        self.fingerprint = f"{data_fingerprint(self.train)} {data_fingerprint(self.validation)} {n_blocks}"
 
     def evaluator(self):
         def evaluate(s: dict) -> dict:
-            return {**s, **evaluate_fit(self.train, self.validation, s["rank"], s["iterations"], s["reg_param"])}
+            return {**s, **evaluate_fit(self.train, self.validation, s["rank"], s["iterations"], s["reg_param"], self.n_blocks)}
         return evaluate
 
+    def refit(self, settings, out_dir: str) -> rec.FactorModel:
+        """Fits the given settings on the train rows and saves the model."""
+        model, _ = rec.fit_als(self.train, settings["rank"], settings["iterations"], settings["reg_param"], n_blocks=self.n_blocks)
+        self.save(model, out_dir)
+        return model
+
+    def save(self, model: rec.FactorModel, out_dir: str) -> None:
+        own = rec.FactorModel(model.als, self.codes)
+        save_factor_model(own, rec.factor_table(own), out_dir)
+
     def release(self) -> None:
         self.train.unpersist()
         self.validation.unpersist()
@@ -192,7 +218,8 @@ def _als_sweeps(spark, splits: RatingSplits, trials_dir: str) -> DataFrame:
 
 
 def _als_grid(spark, splits: RatingSplits, trials_dir: str) -> DataFrame:
-    trials = run_trials(spark, "grid", grid(**ALS_GRID), splits.evaluator(), TRIAL_SCHEMA, trials_dir, splits.fingerprint)
+    trials = run_trials(spark, "grid", grid(**ALS_GRID), splits.evaluator(), TRIAL_SCHEMA, trials_dir, splits.fingerprint,
+                        GRID_PARALLELISM)
     return mark_best(trials.drop("search"), "rmse", higher_is_better=False)
 
 
@@ -219,14 +246,64 @@ def als_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = No
         trials = spark.read.parquet(f"{out_dir}/grid")
         best = trials.filter("chosen").first()
         if best is not None:
-            model, _ = rec.fit_als(splits.train, best["rank"], best["iterations"], best["reg_param"])
-            save_factor_model(model, rec.factor_table(model), f"{out_dir}/best")
+            splits.refit(best, f"{out_dir}/best")
     finally:
         splits.release()
     return trials.select("trial", "rank", "iterations", "reg_param", "rmse", "rmse_scored", "n_rows", "n_scored",
                          "fit_ms", "chosen")
 
 
+def als_halving_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, values: dict | None = None,
+                       rounds: int = HALVING_ROUNDS) -> DataFrame:
+    """Successive halving: all grid settings start on a small sample of users, and each time the sample
+    doubles, the half with the lower validation RMSE goes on.
+
+    The sample is a hash of the user, so larger ones contain smaller ones, and a user's ratings stay
+    together. Where nothing can be scored the RMSE is null; such trials come last, and none of them
+    wins. Written trials are not fitted again on a rerun. Saves the winner's model of the last round, on
+    all users (``out_dir/best``), and the trials of all rounds (``out_dir/rounds``), which it returns:
+    round, trial, rank, iterations, reg_param, n_train, n_rows, n_scored, rmse, fit_ms, kept.
+    """
+    out_dir = (out_dir or new_job_folder(spark, "als-halving")).rstrip("/")
+    settings = grid(**(values or ALS_GRID))
+    left, rows, splits = list(range(len(settings))), [], RatingSplits(spark, data_dir)
+    try:
+        for number in range(1, rounds + 1):
+            sample = F.col("user_u") < 2.0 ** (number - rounds)
+            train, validation = (part.filter(sample).persist(StorageLevel.MEMORY_AND_DISK) for part in (splits.train, splits.validation))
+            n_train, n_rows = train.count(), validation.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+
+            def evaluate(s: dict) -> dict:
+                found = {"n_scored": 0, "rmse": None, "fit_ms": 0}
+                if n_train:
+                    model, found["fit_ms"] = rec.fit_als(train, s["rank"], s["iterations"], s["reg_param"], n_blocks=splits.n_blocks)
+                    found |= rec.model_rmse(model, validation).first().asDict()
+                    if number == rounds:
+                        splits.save(model, f"{out_dir}/finalists/{s['place']}")
+                return {**s, "n_scored": found["n_scored"], "rmse": found["rmse"], "fit_ms": found["fit_ms"]}
+
+            trials = run_trials(
+                spark, f"halving round {number} of {rounds}", [{"place": i, **settings[i]} for i in left], evaluate,
+                "place int, rank int, iterations int, reg_param double, n_scored bigint, rmse double, fit_ms bigint",
+                f"{out_dir}/trials", splits.fingerprint, GRID_PARALLELISM).collect()  # at most one row for each setting
+            train.unpersist()
+            validation.unpersist()
+            scores = {t["place"]: t["rmse"] for t in trials}
+            left = better_half(scores)
+            if number == rounds:
+                left = [i for i in left[:1] if scores[i] is not None]
+            rows += [(number, t["place"], t["rank"], t["iterations"], t["reg_param"], n_train, n_rows, t["n_scored"], t["rmse"],
+                      t["fit_ms"], t["place"] in left) for t in trials]
+        for winner in left:
+            splits.save(load_factor_model(spark, f"{out_dir}/finalists/{winner}"), f"{out_dir}/best")
+    finally:
+        splits.release()
+    spark.createDataFrame(
+        rows, "round int, trial int, rank int, iterations int, reg_param double, n_train bigint, n_rows bigint, n_scored bigint, "
+              "rmse double, fit_ms bigint, kept boolean").write.mode("overwrite").parquet(f"{out_dir}/rounds")
+    return spark.read.parquet(f"{out_dir}/rounds")
+
+
 def als_evaluation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split sizes, 16 sweep trials, 125 grid trials, refit of the winner on train, test RMSE."""
     out_dir = (out_dir or new_job_folder(spark, "als-evaluation")).rstrip("/")
@@ -244,8 +321,7 @@ def als_evaluation_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                 train.select("item_id").distinct(), "item_id", "left_semi").count()
             row = (None, None, None, None, None, None, n_test, n_scorable)
         else:
-            model, _ = rec.fit_als(splits.train, best["rank"], best["iterations"], best["reg_param"])
-            save_factor_model(model, rec.factor_table(model), f"{out_dir}/best")
+            model = splits.refit(best, f"{out_dir}/best")
             t = rec.model_rmse(model, splits.test).first()
             row = (best["rank"], best["iterations"], best["reg_param"], best["rmse"], t["rmse"], t["rmse_scored"],
                    t["n_rows"], t["n_scored"])
@@ -256,7 +332,7 @@ def als_evaluation_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                "test_rmse_scored double, n_test_rows bigint, n_test_scored bigint")
 
 
-def _fit_and_score_all(tasks: list[tuple], parallelism: int = DEFAULT_PARALLELISM) -> list[dict]:
+def _fit_and_score_all(tasks: list[tuple], parallelism: int = GRID_PARALLELISM) -> list[dict]:
     """Runs ``evaluate_fit`` for (train, test) pairs a few at a time on driver threads."""
     def run(t):
         train, test = t

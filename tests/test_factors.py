@@ -1,6 +1,7 @@
 import numpy as np
+from pyspark.sql import functions as F
 
-from kestrel.operators.factors import predict_pairs, top_k_by_dot
+from kestrel.operators.factors import block_pairs, by_length, predict_pairs, still_open, top_k_by_dot
 
 
 def _factors(spark, n, seed, quantised=True):
@@ -35,3 +36,45 @@ def test_predict_pairs_drops_cold_sides(spark):
     pairs = spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "user_id long, item_id long")
     assert [tuple(r) for r in predict_pairs(pairs, uf, itf).collect()] == [(5, 1, 1.0)]
     assert predict_pairs(pairs, uf, itf, "left").filter("prediction is null").count() == 2
+
+
+def _plain_top(queries, candidates, k, without=()):
+    return {q: [c for _, c in sorted((-float(np.dot(v, w)), c) for c, w in candidates.items() if (q, c) not in without)[:k]]
+            for q, v in queries.items()}
+
+
+def _lists(found):
+    lists = {}
+    for r in found.collect():
+        lists.setdefault(r["query_id"], {})[r["rank"]] = r["candidate_id"]
+    return {q: [own[i] for i in sorted(own)] for q, own in lists.items()}
+
+
+def test_blocks_of_short_vectors_are_skipped_and_lists_stay_exact(spark):
+    rng = np.random.default_rng(5)
+    vectors = {i: rng.normal(size=4) * 2.0 ** (-(i % 80) / 10) for i in range(800)}
+    vectors[3] = np.zeros(4)
+    candidates = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "id long, features array<double>")
+    # One query without direction, and one that all candidates but a few point away from.
+    wanted = {i: rng.normal(size=4) for i in range(60)} | {60: np.zeros(4)}
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in wanted.items()], "id long, features array<double>")
+    tiers = by_length(candidates, 32)
+    everything = block_pairs(queries.withColumn("last", F.lit(len(tiers.longest) - 1)), tiers, 0, 2).count()
+    first = block_pairs(queries.withColumn("last", F.lit(0)), tiers, 0, 2).count()
+    best = top_k_by_dot(queries, candidates, 5, 32)
+    top = by_length(candidates, 32).table.filter(f"block < {tiers.starts[1]}")
+    winners = top_k_by_dot(queries, top.select("id", "features"), 5, 1000)
+    rest = block_pairs(still_open(queries.filter("id < 60"), winners, 5, tiers), tiers, 1, 2).count()
+    assert first + rest < 0.8 * everything
+    assert _lists(best) == _plain_top(wanted, vectors, 5)
+
+
+def test_excluded_pairs_are_left_out_in_every_tier(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: rng.normal(size=3) / (1 + i % 9) for i in range(300)}
+    wanted = {i: rng.normal(size=3) for i in range(40)}
+    without = {(int(q), int(c)) for q, c in zip(rng.integers(0, 40, 4000), rng.integers(0, 300, 4000))}
+    frame = lambda rows: spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "id long, features array<double>")
+    excluded = spark.createDataFrame(sorted(without), "query_id long, candidate_id long")
+    found = top_k_by_dot(frame(wanted), frame(vectors), 7, 16, excluded=excluded)
+    assert _lists(found) == _plain_top(wanted, vectors, 7, without)
