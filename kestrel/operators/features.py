@@ -8,12 +8,12 @@ ordinary category. Every feature is continuous: the vector carries no categorica
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.fields import imputed_number, strip_quotes
 from kestrel.operators.ordering import dense_index
-from kestrel.sources.tables import page_fields
+from kestrel.sources.tables import page_fields, read_written
 
 # Largest dictionary joined by broadcast; a bigger one is joined by shuffle.
 BROADCAST_DICTIONARY_LIMIT = 100_000
@@ -25,6 +25,26 @@ def category_dictionary(pages: DataFrame) -> DataFrame:
     return dense_index(cats, "category", "category_idx")
 
 
+def read_dictionary(spark: SparkSession, dictionary_dir: str, version: int | None = None) -> DataFrame:
+    """category, category_idx, version: the saved dictionary, or as it was at an earlier ``version``."""
+    entries = read_written(spark, dictionary_dir, "category string, category_idx int, version int")
+    return entries if version is None else entries.filter(F.col("version") <= version)
+
+
+def add_categories(pages: DataFrame, dictionary_dir: str, version: int) -> DataFrame:
+    """Adds the categories of labelled ``pages`` that the saved dictionary lacks, and returns it.
+
+    New ones get the next free indexes, in code-point order. Entries are only ever added, those of each
+    version in a folder of their own, so earlier versions stay readable beside the trees that were
+    trained with them. Adding the same pages again changes nothing.
+    """
+    known = read_dictionary(pages.sparkSession, dictionary_dir)
+    new = category_dictionary(pages).join(known.select("category"), "category", "left_anti")
+    numbered = dense_index(new, "category", "category_idx").withColumn("category_idx", F.col("category_idx") + known.count())
+    numbered.write.mode("append").parquet(f"{dictionary_dir.rstrip('/')}/version={version}")
+    return read_dictionary(pages.sparkSession, dictionary_dir)
+
+
 def numeric_block(pages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """urlid, numeric: the numeric fields as an array of doubles in table column order."""
     fields = page_fields(pages) if fields is None else fields

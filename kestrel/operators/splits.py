@@ -69,7 +69,7 @@ def kfold_roles(blocked: DataFrame, k: int = N_FOLDS) -> DataFrame:
     )
 
 
-def _first_rows_per_user(rows: DataFrame, stop: int, order_col: str) -> DataFrame:
+def first_rows_per_user(rows: DataFrame, stop: int, order_col: str = "seq") -> DataFrame:
     """The first ``stop`` rows of each user in ``order_col`` order, with r their position.
 
     The filter on ``row_number`` lets Spark keep only ``stop`` rows per user in each task
@@ -83,7 +83,8 @@ def _first_rows_per_user(rows: DataFrame, stop: int, order_col: str) -> DataFram
     )
 
 
-def _tag_test_copies(rows: DataFrame, test_keys: DataFrame, role_col: str, order_col: str, few: bool) -> DataFrame:
+def tag_test_copies(rows: DataFrame, test_keys: DataFrame, role_col: str = "role", order_col: str = "seq",
+                    few: bool = False) -> DataFrame:
     """Marks as test the number of copies of each ``order_col`` value given in ``test_keys``.
 
     Rows sharing an order value are identical copies; when only some of them are test rows,
@@ -117,11 +118,11 @@ def user_holdout(
     eligible rows of the whole log, in log order, become test rows; later eligible rows stay
     in base. A user with fewer than ``stop`` rows may be all test.
     """
-    eligible = _first_rows_per_user(rows, stop, order_col).filter(F.col("r") >= start)
+    eligible = first_rows_per_user(rows, stop, order_col).filter(F.col("r") >= start)
     if max_test > 0:
         # At most stop - start + 1 rows per user: small next to the log. It is read in several
         # passes to find where the cap falls, so it is written to the shared folder once.
         shared_folder(rows.sparkSession)
         eligible = eligible.select(order_col).checkpoint()
         eligible = first_rows(eligible, max_test, order_col, "_first").filter(F.col("_first"))
-    return _tag_test_copies(rows, eligible.select(order_col), role_col, order_col, 0 < max_test <= BROADCAST_KEYS)
+    return tag_test_copies(rows, eligible.select(order_col), role_col, order_col, 0 < max_test <= BROADCAST_KEYS)

@@ -5,14 +5,17 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from kestrel.functions.fields import MISSING_MARK, imputed_number
 from kestrel.functions.hashing import split_name, split_uniform
 from kestrel.operators import features as feat
 from kestrel.operators.classify import (
-    DEFAULT_IMPURITY, DEFAULT_MAX_BINS, DEFAULT_MAX_DEPTH, describe_class, fit_tree, predict_classes,
+    DEFAULT_IMPURITY, DEFAULT_MAX_BINS, DEFAULT_MAX_DEPTH, as_vectors, describe_class, fit_tree, predict_classes,
 )
 from kestrel.operators.metrics import hard_auc, mark_best
 from kestrel.operators.tuning import data_fingerprint, grid, run_trials, sweep
@@ -28,6 +31,9 @@ TREE_SWEEPS = [
     ("max_bins", [3, 5, 10, 50, 100, 200], {"impurity": "gini", "max_depth": 10, "max_bins": 10}),
 ]
 TREE_GRID = {"impurity": ["gini", "entropy"], "max_depth": [3, 5, 10, 15, 20], "max_bins": [3, 5, 10, 50, 100]}
+# Size of the sketches of the drift report, and the quantiles at which it compares two groups.
+DRIFT_SKETCH = 800
+DRIFT_POINTS = 400
 TRIAL_SCHEMA = "impurity string, max_depth int, max_bins int, auc double, fit_ms bigint"
 
 
@@ -171,6 +177,59 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(f, *v) for f, v in found.items()], "field string, importance double, n_splits int")
 
 
+def tree_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """threshold, n_predicted, n_correct, precision, recall of the default tree on the validation pages.
+
+    One row for each predicted probability: pages with this one or a higher one count as evergreen.
+    Recall is null without evergreen pages.
+    """
+    data = prepare_pages(spark, data_dir)
+    try:
+        model, _ = fit_tree(data.part("train"))
+        scored = model.transform(as_vectors(data.part("validation").select("label", "features")))
+        # One row for each leaf of the tree at most, so the running totals below are small.
+        leaves = scored.groupBy(vector_to_array("probability")[1].alias("threshold")).agg(
+            F.count("*").alias("n"), F.coalesce(F.sum(F.when(F.col("label") == 1, 1)), F.lit(0)).alias("n_right")).collect()
+    finally:
+        data.release()
+    rows, predicted, correct, positive = [], 0, 0, sum(r["n_right"] for r in leaves)
+    for r in sorted(leaves, key=lambda r: -r["threshold"]):
+        predicted, correct = predicted + r["n"], correct + r["n_right"]
+        rows.append((r["threshold"], predicted, correct, correct / predicted, correct / positive if positive else None))
+    return spark.createDataFrame(rows, "threshold double, n_predicted bigint, n_correct bigint, precision double, recall double")
+
+
+def page_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric fields of pages to score differ from those of labelled pages, one row each.
+
+    Returns field; missing_labelled and missing_to_score, the shares of '?'; median_labelled and
+    median_to_score; distance, the largest difference between both distribution functions. Medians and
+    distance leave out missing values. All pages are read once, into sketches whose ranks are
+    right to 0.4 %, so that distances are to 1.5 %; shares are exact. Null where a group has no number.
+    """
+    pages, groups = read_pages(spark, data_dir), (F.col("label").isNotNull(), F.col("label").isNull())
+    fields, sums = page_fields(pages), []
+    points = F.array(*(F.lit(i / DRIFT_POINTS) for i in range(1, DRIFT_POINTS + 1)))
+    for field in fields:
+        missing = feat.strip_quotes(F.col(field)) == MISSING_MARK
+        for inside in groups:
+            number = F.when(inside & ~missing, imputed_number(F.col(field), field))
+            quantiles = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(number, F.lit(DRIFT_SKETCH)), points)
+            sums += [F.avg(F.when(inside, missing.cast("double"))), F.when(F.count(number) > 0, quantiles)]
+    found, rows = pages.agg(*sums).first(), []  # two shares and two lists of quantiles for each field
+    for i, field in enumerate(fields):
+        missing_a, a, missing_b, b = found[4 * i : 4 * i + 4]
+        medians = [v[DRIFT_POINTS // 2 - 1] if v else None for v in (a, b)]
+        distance = None
+        if a and b:
+            values = np.concatenate([a, b])
+            below = [np.searchsorted(v, values, side="right") / DRIFT_POINTS for v in (a, b)]
+            distance = float(np.abs(below[0] - below[1]).max())
+        rows.append((field, missing_a, missing_b, *medians, distance))
+    return spark.createDataFrame(rows, "field string, missing_labelled double, missing_to_score double, median_labelled double, "
+                                       "median_to_score double, distance double")
+
+
 def tree_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels every page still to classify with the default tree fitted on train; saves the table."""
     out_dir = (out_dir or new_job_folder(spark, "tree-predict")).rstrip("/")

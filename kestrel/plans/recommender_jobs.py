@@ -10,6 +10,7 @@ from pyspark.storagelevel import StorageLevel
 
 from kestrel.functions.hashing import split_uniform
 from kestrel.operators import recommend as rec
+from kestrel.operators.bootstrap import error_intervals
 from kestrel.operators.metrics import mark_best
 from kestrel.operators.profile import ratings_profile
 from kestrel.operators.requests import normalised_kind
@@ -20,7 +21,7 @@ from kestrel.session import new_job_folder
 from kestrel.sources.catalogue import read_film_file
 from kestrel.sources.models import load_factor_model, save_factor_model
 from kestrel.sources.rating_lines import parse_lines
-from kestrel.sources.tables import read_rated, read_table
+from kestrel.sources.tables import read_rated, read_table, read_written
 from kestrel.sources.text_io import read_numbered_lines
 
 # Recommender searches: one-at-a-time sweeps and the full grid (regularisation fastest).
@@ -304,6 +305,47 @@ def als_halving_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/rounds")
 
 
+def rmse_interval(spark: SparkSession, data_dir: str, values: list[float] | None = None, rank: int = 10, iterations: int = 10) -> DataFrame:
+    """How certain each regularisation's validation RMSE is, to tell a better setting from noise.
+
+    Returns reg_param, n_scored, rmse_scored, low and high (the middle 95 % of its values when the scorable
+    rows are drawn anew with replacement), gap_low and gap_high (the same for its distance from the best
+    setting, on the same draws) and best. A setting whose gap includes 0 may be as good as the best.
+    All figures are null when nothing can be scored.
+    """
+    settings = [{"rank": rank, "iterations": iterations, "reg_param": v} for v in sorted(values or ALS_SWEEPS[2][1])]
+    splits = RatingSplits(spark, data_dir)
+
+    def scored(place: int) -> DataFrame:
+        s = settings[place]
+        model, _ = rec.fit_als(splits.train, s["rank"], s["iterations"], s["reg_param"], n_blocks=splits.n_blocks)
+        known = rec.predictions(model, splits.validation).filter(~F.isnan("prediction"))
+        return known.select(F.lit(place).alias("model"), F.xxhash64("user_id", "item_id", "rating").alias("row"), "weight",
+                            F.pow(F.col("prediction") - F.col("rating"), 2).alias("error"))
+
+    folder = new_job_folder(spark, "scored")
+    try:
+        if splits.n_train:
+            with ThreadPoolExecutor(GRID_PARALLELISM) as pool:
+                list(pool.map(lambda i: scored(i).write.parquet(f"{folder}/place={i}"), range(len(settings))))
+    finally:
+        splits.release()
+    rows = read_written(spark, folder, "model int, row bigint, weight bigint, error double")
+    totals = {r["model"]: r for r in rows.groupBy("model").agg(
+        F.sum("weight").alias("n"), F.sqrt(F.sum(F.col("weight") * F.col("error")) / F.sum("weight")).alias("rmse")).collect()}
+    best = min(totals, key=lambda m: (totals[m]["rmse"], m), default=None)
+    found = error_intervals(rows, best) if totals else {}
+    out = []
+    for i, s in enumerate(settings):
+        if i in found:
+            (low, high, gap_low, gap_high), rmse = found[i], totals[i]["rmse"]
+            out.append((s["reg_param"], totals[i]["n"], rmse, min(low, rmse), max(high, rmse), gap_low, gap_high, i == best))
+        else:
+            out.append((s["reg_param"], 0, None, None, None, None, None, False))
+    return spark.createDataFrame(out, "reg_param double, n_scored bigint, rmse_scored double, low double, high double, "
+                                      "gap_low double, gap_high double, best boolean")
+
+
 def als_evaluation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split sizes, 16 sweep trials, 125 grid trials, refit of the winner on train, test RMSE."""
     out_dir = (out_dir or new_job_folder(spark, "als-evaluation")).rstrip("/")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.text import approx_vocabulary, tokenize, word_count
 from kestrel.session import new_job_folder
 from kestrel.sources.tables import read_table
-from kestrel.sources.text_io import read_text_lines, write_word_counts
+from kestrel.sources.text_io import folder_exists, read_text_lines, write_word_counts
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,8 @@ def word_count_files(spark: SparkSession, path: str, out_dir: str | None = None)
 
 def _saved_counts(lines: DataFrame, out_dir: str | None) -> DataFrame:
     spark = lines.sparkSession
+    if out_dir is not None and folder_exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} exists already; nothing was counted or written")
     table = new_job_folder(spark, "word-count-table")
     word_count(lines).write.parquet(table)
     counts = spark.read.schema("word string, cnt bigint").parquet(table)

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import table_path
 
-# The 22 numeric page fields, in table column order.
-PAGE_NUMERIC_FIELDS = [
-    "alchemy_category_score", "avglinksize", "commonlinkratio_1", "commonlinkratio_2",
-    "commonlinkratio_3", "commonlinkratio_4", "compression_ratio", "embed_ratio",
-    "framebased", "frametagratio", "hasdomainlink", "html_ratio", "image_ratio", "is_news",
-    "lengthylinkdomain", "linkwordscore", "news_front_page", "non_markup_alphanum_characters",
-    "numberoflinks", "numwords_in_url", "parametrizedlinkratio", "spelling_errors_ratio",
-]
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job writes part by part; empty while nothing has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def rated(ratings: DataFrame) -> DataFrame:
     """Rating-log rows that carry a rating; repeated rows and out-of-range values stay."""
     return ratings.filter(F.col("rating").isNotNull())
