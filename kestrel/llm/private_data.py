@@ -39,10 +39,13 @@ THRESHOLD = 0.8
 BY_CHANCE = 0.01
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right: (start, hit), counted in code points."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches from left to right, or those ``wanted``: (start, hit), counted in code points.
+
+    Each one found is appended to an array, so leave out those that aren't needed if there may be many.
+    """
     both = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
-    return let(both, lambda x: _walk(x["gaps"], x["hits"]))
+    return let(both, lambda x: _walk(x["gaps"], x["hits"], wanted))
 
 
 def personal_data(text: Column) -> Column:
@@ -63,14 +66,15 @@ def personal_data(text: Column) -> Column:
     ))
 
 
-def _walk(gaps: Column, hits: Column) -> Column:
+def _walk(gaps: Column, hits: Column, wanted: Callable[[Column], Column] | None) -> Column:
     """Positions of the hits, from the lengths of the texts between them."""
     empty = F.array().cast("array<struct<start:int,hit:string>>")
     start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
 
     def step(seen: Column, i: Column) -> Column:
         at, hit = seen["at"] + F.length(F.get(gaps, i)), F.get(hits, i)
-        return F.struct((at + F.length(hit)).alias("at"), F.concat(seen["found"], F.array(F.struct(at.alias("start"), hit.alias("hit")))).alias("found"))
+        more = F.concat(seen["found"], F.array(F.struct(at.alias("start"), hit.alias("hit"))))
+        return F.struct((at + F.length(hit)).alias("at"), (F.when(wanted(hit), more).otherwise(seen["found"]) if wanted else more).alias("found"))
 
     walked = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda seen: seen["found"])
     return F.when(F.size(hits) == 0, empty).otherwise(walked)
@@ -130,7 +134,7 @@ def sensitive_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .join(giving_away, "word", "left_semi").groupBy("of_doc", "of_text").agg(F.collect_set("word").alias("terms"))
     )
     same_row = F.col("doc_id").eqNullSafe(F.col("of_doc"))
-    terms = F.filter(matches(text, TERM), lambda m: F.array_contains("terms", F.lower(m["hit"])))
+    terms = matches(text, TERM, lambda hit: F.array_contains("terms", F.lower(hit)))
     more = (
         rows.join(with_terms, same_row & (F.xxhash64("text") == F.col("of_text"))).groupBy("of_doc", "of_text")
         .agg(F.first("text").alias("text"), F.first("terms").alias("terms"))
