@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from kestrel.llm.storage import stored
 from kestrel.llm.words import Words, mix, slices, split_words
 from kestrel.session import table_path
 
@@ -38,29 +39,41 @@ STARTS, INSIDE = (4, 6, 7), (5,)
 def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, score) for ``docs`` (doc_id, text; others ignored), from 0 to 1.
 
-    ``labelled`` has text and toxic (1 or 0); rows with another label or no text are ignored. At most
-    800 texts of each class are taken for training, picked by a hash of the text. Whole texts are
-    scored, in overlapping windows. A null or empty text has no window and gets the score of the
-    mildest text. Without labels of both classes, every score is 0.
+    ``labelled`` has text and toxic (1 or 0), and may have ``of``, the number of texts of its class that a
+    row was picked from; rows with another label or no text are ignored. At most 800 texts of each class
+    are taken for training, picked by a hash of the text. Whole texts are scored, in overlapping windows.
+    A null or empty text has no window and gets the score of the mildest text. Without labels of both
+    classes, every score is 0.
     """
-    rows = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).where("length(text) > 0")
-    picked, totals = [], {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    for toxic in (0, 1):
-        chosen = rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS)
-        picked.append(chosen.select("text").toArrow()["text"].combine_chunks())
-    model = Model.trained(*picked, totals.get(0, 0), totals.get(1, 0))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _scores(model), "doc_id long, score double"
+        _scores(trained_model(labelled)), "doc_id long, score double"
     )
 
 
+def trained_model(labelled: DataFrame) -> Model:
+    """Learns from ``labelled`` (see :func:`toxicity_scores`)."""
+    size = F.max("of") if "of" in labelled.columns else F.count("*")
+    rows = labelled.select("*", F.col("toxic").cast("int").alias("__toxic")).where("length(cast(text as string)) > 0")
+    picked, totals = [], {r["__toxic"]: r["n"] for r in rows.groupBy("__toxic").agg(size.alias("n")).collect()}
+    texts = rows.select(F.col("text").cast("string"), "__toxic")
+    for toxic in (0, 1):
+        chosen = texts.where(F.col("__toxic") == toxic).orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS)
+        picked.append(chosen.select("text").toArrow()["text"].combine_chunks())
+    return Model.trained(*picked, totals.get(0, 0), totals.get(1, 0))
+
+
 def without_toxic(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` without those that score a half or more, all columns as they were."""
-    # By text, as ids may be null or repeat.
-    text_id = F.xxhash64(docs["text"].cast("string"))
-    scores = toxicity_scores(docs.select(text_id.alias("doc_id"), "text"), labelled)
-    toxic = scores.where("score >= 0.5").select(F.col("doc_id").alias("__toxic")).distinct()
-    return docs.join(toxic, text_id == toxic["__toxic"], "left_anti")
+    """``docs`` without those that score a half or more, all columns as they were.
+
+    Rows are judged where they lie, each by its own text, whatever its id.
+    """
+    model = trained_model(labelled)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b)):
+            yield part.filter(pa.array(model.scores(part.column("text")) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -69,9 +82,18 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts with their labels, without those held out."""
+    """Texts to learn from (text, toxic, of): at most 800 of each class, without those held out.
+
+    They are picked by a hash of their id, so that only ids are shuffled and only these texts are read.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text").join(labels, "doc_id")
+    with_text = docs.where("length(text) > 0").select("doc_id").join(labels.where("toxic in (0, 1)"), "doc_id")
+    sizes = with_text.groupBy("toxic").agg(F.count("*").alias("of"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = with_text.withColumn("place", place).where(f"place <= {TRAINING_TEXTS}").join(F.broadcast(sizes), "toxic")
+    chosen = stored(chosen.select("doc_id", "toxic", "of"), "training")  # 1600 rows at most
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "of"), "training-texts")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

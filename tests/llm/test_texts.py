@@ -146,3 +146,24 @@ def test_network_gradients():
             sums.append(net.scores(inputs, at).sum())
         weights[i] = kept
         assert (sums[0] - sums[1]) / 2e-2 == pytest.approx(found[name][i], rel=0.02, abs=2e-3)
+
+
+def test_terms_are_removed_from_very_long_texts(spark):
+    # Made up: a name that stands with one telephone number, and once far down a text without it.
+    filler = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(50_000))
+    rows = [(i, f"Zorblatt call +31 20 555 01 99 {chr(97 + i) * 5} {chr(98 + i) * 6} today") for i in range(12)]
+    rows += [(99, f"{filler} Zorblatt")] + [(100 + i, f"other calm text {i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = private_data.sensitive_spans(docs).where("doc_id = 99").first().spans
+    assert [(s.start, s.end) for s in spans] == [(len(filler) + 1, len(filler) + 9)]
+
+
+def test_toxic_rows_are_dropped_with_their_own_columns_kept(spark):
+    # Made-up texts: "bad" stands for insults.
+    good, bad = "calm words of a kind text here " * 5, "bad awful nasty vile words here " * 5
+    labelled = spark.createDataFrame([(f"{t} {i}", int(t == bad)) for t in (good, bad) for i in range(40)], "text string, toxic int")
+    docs = spark.createDataFrame([(1, good, 0.5), (1, bad, 0.1), (None, None, None)], "doc_id long, text string, score double")
+    left = toxicity.without_toxic(docs, labelled)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(map(str, docs.where("text is null or score = 0.5").collect()))
+    assert toxicity.without_toxic(docs.limit(0), labelled).count() == 0
