@@ -11,10 +11,12 @@ Texts are split once; the buckets of their features are stored, and all counts a
 
 from __future__ import annotations
 
+import gc
 import math
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -67,21 +69,38 @@ def word_runs(text: str, longest: int = 1, size: int = PIECE) -> Iterator[list[s
         before = piece[spans[-seen][0] :].rstrip(" ") + " " if seen else ""
 
 
+@contextmanager
+def collector_paused() -> Iterator[None]:
+    """Stops Python's search for reference cycles for a while.
+
+    Splitting makes millions of small tuples without any, which are freed as soon as they are no longer
+    used. Looking through them for cycles takes as long as all the rest.
+    """
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 def hashed_features(docs: DataFrame, id_column: str, longest: int = 1) -> DataFrame:
     """(id, n_words, n_features, features): the buckets of each text's runs, as 16-bit numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 64):
                 part, counts, found = batch.slice(i, 64), [], []
-                for text in part.column("text"):
-                    # Bytes are lowered in ASCII only.
-                    lowered = (text.as_buffer().to_pybytes() if text.is_valid else b"").lower().decode()
-                    n, own = 0, []
-                    for k, runs in enumerate(word_runs(lowered, longest)):
-                        n += len(runs) if k % longest == 0 else 0
-                        own.append(np.fromiter(map(bucket, runs), np.uint16, len(runs)))
-                    counts.append(n)
-                    found.append(np.concatenate(own).tobytes() if own else b"")
+                with collector_paused():
+                    for text in part.column("text"):
+                        # Bytes are lowered in ASCII only.
+                        lowered = (text.as_buffer().to_pybytes() if text.is_valid else b"").lower().decode()
+                        n, own = 0, []
+                        for k, runs in enumerate(word_runs(lowered, longest)):
+                            n += len(runs) if k % longest == 0 else 0
+                            own.append(np.fromiter(map(bucket, runs), np.uint16, len(runs)))
+                        counts.append(n)
+                        found.append(np.concatenate(own).tobytes() if own else b"")
                 sizes = [len(x) // 2 for x in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(counts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.binary())],
