@@ -7,18 +7,20 @@ same nodes. A node is branched again while it is large; a small one is compared
 
 Each branching parts some similar documents, so deep nodes alone would miss links in large groups.
 Nodes that are still crowded after two tokens are therefore visited again once the deep ones have
-been linked: all documents outside the node's largest group meet every other document there.
+been linked: all documents outside the node's largest group meet every other document of about
+their size there.
 Eight independent trees bring a pair of similarity 0.85 together in such a node, or a smaller one,
 but for 4 in 100,000 cases, and a pair of similarity 0.8 but for 3 in 10,000.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import group_bounds, stored, whole_groups
@@ -29,8 +31,13 @@ TREES = 8
 LEVELS = 8
 #: Crowded nodes of so many tokens are compared in full, whatever deeper ones have found.
 FULL_LEVEL = 2
-#: Nodes with more documents than this are branched again.
+#: Nodes with more documents than this, or with more runs of words in all, are branched again.
 NODE_LIMIT = 1000
+NODE_SHINGLES = 2_000_000
+#: So many documents of a node that stays crowded to the end are compared with all others there.
+PIVOTS = 32
+#: Crowds are cut by set size into ranges of so many steps, each as wide as linked sets may differ.
+RANGE_STEPS = 4
 #: Sets whose tokens agree this much less than asked for are still compared in full; with 64
 #: tokens, this is four standard errors.
 SLACK = 0.18
@@ -67,7 +74,8 @@ def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     nodes, crowds = _small_nodes(points)
     roots = connected_components(_links(docs, nodes, min_percent))
     if crowds is not None:
-        missed = _links(docs, _unlinked_with_all(crowds, roots).join(points, "point"), min_percent)
+        again = _unlinked_with_all(_by_size(crowds, min_percent), roots)
+        missed = _links(docs, again.join(points, "point"), min_percent)
         roots = connected_components(missed.union(roots))
     merged = equal.join(roots, equal.point == roots.id, "left").select(
         "set_id", F.coalesce("root", "point").alias("component_id")
@@ -95,8 +103,13 @@ def one_of_each_group(docs: DataFrame, min_percent: int = 85) -> DataFrame:
         "several",
     )
     same_row = docs["doc_id"].cast("long").eqNullSafe(F.col("__doc")) & (text_id == F.col("__text"))
-    repeated = docs.join(several.where("stays"), same_row, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(several, same_row, "left_anti").union(repeated)
+    single = docs.join(several, same_row, "left_anti")
+    if several.where("stays").isEmpty():
+        return single
+    repeated = docs.join(several.where("stays"), same_row, "left_semi")
+    values = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    first = repeated.groupBy("doc_id", "text").agg(F.min_by(values, F.to_json(values)).alias("row"))
+    return single.union(first.select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,36 +162,68 @@ def _links(docs: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame:
 
 def _small_nodes(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Each point's node in every tree: (node, point, n_shingles, tokens); and the members of nodes
-    that are crowded at the full level: (node, point), or None without such nodes.
+    that are crowded at the full level: (node, point, n_shingles), or None without such nodes.
 
-    A node that stays large after all levels holds documents that agree on eight tokens. It is
-    cut into blocks, and every two blocks meet in a node of their own.
+    Only the rows of crowded nodes go on to the next level, from a table of their own. A node that
+    stays crowded after all levels holds documents that agree on eight tokens. It is cut into
+    blocks that share a few of its documents, which links nearly all of them; the full level finds
+    the rest.
     """
-    placed = points.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    placed = placed.withColumn("node", F.expr("xxhash64(tree, tokens[tree])"))
-    crowds = None
-    for level in range(1, LEVELS + 1):
-        crowded = stored(
-            placed.groupBy("node").count().where(F.col("count") > NODE_LIMIT).withColumnRenamed("count", "crowd"),
-            "crowded",
-        )
+    trees = points.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    placed = trees.withColumn("node", F.expr("xxhash64(tree, tokens[tree])"))
+    crowded = _crowded(placed)
+    if crowded.isEmpty():
+        return placed.select("node", "point", "n_shingles", "tokens"), None
+    small = placed.join(crowded, "node", "left_anti").select("node", "point", "n_shingles", "tokens")
+    path = F.expr(f"transform(sequence(0, {LEVELS - 1}), level -> tokens[tree + {TREES} * level])")
+    placed = placed.select("node", "point", "n_shingles", path.alias("path"))
+    crowds, deep = None, []
+    for level in range(1, LEVELS):
+        deeper = F.expr(f"xxhash64(node, path[{level}])")
+        placed = stored(placed.join(crowded, "node", "left_semi").withColumn("node", deeper), "placed")
+        crowded = _crowded(placed)
         if crowded.isEmpty():
+            deep.append(placed.select("node", "point"))
             break
-        if level == FULL_LEVEL:
-            crowds = stored(placed.join(crowded, "node").select("node", "point"), "crowds")
-        placed = placed.join(crowded, "node", "left")
-        if level < LEVELS:
-            deeper = F.expr(f"xxhash64(node, tokens[tree + {TREES * level}])")
-            placed = placed.withColumn("node", F.when(F.col("crowd").isNull(), F.col("node")).otherwise(deeper)).drop("crowd")
-        else:
-            blocks = F.expr(f"coalesce(2 * crowd div {NODE_LIMIT} + 1, 1)")
-            placed = (
-                placed.withColumn("blocks", blocks)
-                .withColumn("own", F.expr("pmod(xxhash64(point, tree), blocks)"))
-                .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-                .withColumn("node", F.expr("if(blocks = 1, node, xxhash64(node, least(own, other), greatest(own, other)))"))
-            )
-    return placed.select("node", "point", "n_shingles", "tokens"), crowds
+        deep.append(placed.join(crowded, "node", "left_anti").select("node", "point"))
+        if level + 1 == FULL_LEVEL:
+            crowds = placed.join(crowded, "node", "left_semi").select("node", "point", "n_shingles")
+    else:
+        deep.append(
+            placed.join(crowded, "node")
+            .withColumn("blocks", F.expr("int(2 * crowd) + 1"))
+            .withColumn("block", F.explode(F.expr(
+                f"if(pmod(xxhash64(node, point), members) < {PIVOTS}, sequence(0, blocks - 1), array(int(pmod(xxhash64(point), blocks))))"
+            )))
+            .select(F.expr("xxhash64(node, block)").alias("node"), "point")
+        )
+    below = deep[0]
+    for other in deep[1:]:
+        below = below.union(other)
+    return small.union(below.join(points, "point").select("node", "point", "n_shingles", "tokens")), crowds
+
+
+def _crowd() -> Column:
+    """How many times a node's limits the rows of a group are."""
+    return F.greatest(F.count("*") / NODE_LIMIT, F.sum("n_shingles") / NODE_SHINGLES)
+
+
+def _crowded(placed: DataFrame) -> DataFrame:
+    """Nodes to branch again: (node, members, crowd)."""
+    nodes = placed.groupBy("node").agg(F.count("*").alias("members"), _crowd().alias("crowd"))
+    return stored(nodes.where("members > 1 and crowd > 1"), "crowded")
+
+
+def _by_size(crowds: DataFrame, min_percent: int) -> DataFrame:
+    """The crowds cut by set size, so that two sets that may be linked still meet in some node."""
+    step = math.log(100 / min_percent) + 1e-6
+    ranges = F.expr(f"if(step % {RANGE_STEPS} = {RANGE_STEPS - 1}, array(0, 1), array(0))")
+    return (
+        crowds.withColumn("step", F.floor(F.log("n_shingles") / step))
+        .withColumn("next", F.explode(ranges))
+        .withColumn("node", F.expr(f"xxhash64(node, step div {RANGE_STEPS} + next)"))
+        .select("node", "point", "n_shingles")
+    )
 
 
 def _unlinked_with_all(crowds: DataFrame, roots: DataFrame) -> DataFrame:
@@ -187,13 +232,16 @@ def _unlinked_with_all(crowds: DataFrame, roots: DataFrame) -> DataFrame:
     Its largest group, linked already, is cut into blocks, and so are the other points. Every block
     of the others meets every block of both; two blocks of the largest group needn't meet.
     """
-    members = crowds.join(roots, crowds.point == roots.id, "left").select("node", "point", F.coalesce("root", "point").alias("root"))
-    groups = members.groupBy("node", "root").agg(F.count("*").alias("size"))
-    sizes = groups.groupBy("node").agg(F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("crowd"))
-    half = NODE_LIMIT // 2
-    split = sizes.where("crowd > largest.size").select(
-        "node", F.col("largest.root").alias("main"), F.expr(f"largest.size div {half} + 1").alias("linked"),
-        F.expr(f"(crowd - largest.size) div {half} + 1").alias("others"),
+    members = crowds.join(roots, crowds.point == roots.id, "left").select(
+        "node", "point", "n_shingles", F.coalesce("root", "point").alias("root")
+    )
+    groups = members.groupBy("node", "root").agg(F.count("*").alias("size"), _crowd().alias("crowd"))
+    sizes = groups.groupBy("node").agg(
+        F.max(F.struct("size", "root", "crowd")).alias("largest"), F.sum("size").alias("size"), F.sum("crowd").alias("crowd")
+    )
+    split = sizes.where("size > largest.size").select(
+        "node", F.col("largest.root").alias("main"), F.expr("int(2 * largest.crowd) + 1").alias("linked"),
+        F.expr("int(2 * (crowd - largest.crowd)) + 1").alias("others"),
     )
     return (
         members.join(split, "node")
@@ -216,7 +264,8 @@ def _by_node(rows: DataFrame, work, schema: str) -> DataFrame:
 def _candidates(min_percent: int):
     """Points of a node whose tokens agree with another point's about as much as asked for.
 
-    Where the nodes have a column ``root``, points of the same root are linked already.
+    They are returned by groups that such pairs connect. A group is named after its points, so one
+    that several trees find is compared in full only once. Where the nodes have a column ``root``, points of the same root are linked already.
     """
     least = max(0.0, min_percent / 100 - SLACK) * TREES * LEVELS
 
@@ -227,8 +276,7 @@ def _candidates(min_percent: int):
         lists = table["tokens"].combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         tokens = (lists.flatten().to_numpy() & 0xFFFF).astype(np.uint16).reshape(-1, TREES * LEVELS)
-        near = np.zeros(len(points), bool)
-        bounds = group_bounds(nodes)
+        group, bounds = np.arange(len(points)), group_bounds(nodes)
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
             for i in range(begin, end - 1):
                 fits = 100 * np.minimum(sizes[i], sizes[i + 1 : end]) >= min_percent * np.maximum(sizes[i], sizes[i + 1 : end])
@@ -236,9 +284,11 @@ def _candidates(min_percent: int):
                     fits &= roots[i + 1 : end] != roots[i]
                 if fits.any():
                     found = fits & ((tokens[i + 1 : end] == tokens[i]).sum(1) >= least)
-                    near[i + 1 : end] |= found
-                    near[i] |= found.any()
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[near]), pa.array(points[near])], ["node", "point"])
+                    _connect(group[begin:end], i - begin, i - begin + 1 + np.flatnonzero(found))
+        names = np.zeros(len(points), np.uint64)
+        np.add.at(names, group, mix(points.astype(np.uint64)))
+        near = np.bincount(group, minlength=len(points))[group] > 1
+        yield pa.RecordBatch.from_arrays([pa.array(names[group][near].astype(np.int64)), pa.array(points[near])], ["node", "point"])
 
     return work
 
@@ -284,8 +334,12 @@ def _roots(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
         seen[own] = 1
         shared = np.add.reduceat(seen[members[starts[i + 1] :]], starts[i + 1 : -1] - starts[i + 1])
         seen[own] = 0
-        linked = i + 1 + np.flatnonzero(100 * shared >= min_percent * (sizes[i] + sizes[i + 1 :] - shared))
-        if len(linked):
-            together = np.unique(root[np.append(linked, i)])
-            root[np.isin(root, together)] = together[0]
+        _connect(root, i, i + 1 + np.flatnonzero(100 * shared >= min_percent * (sizes[i] + sizes[i + 1 :] - shared)))
     return root
+
+
+def _connect(root: np.ndarray, i: int, linked: np.ndarray) -> None:
+    """Give ``i``, all that it is linked with and all in their groups the smallest of their roots."""
+    together = np.unique(root[np.append(linked, i)])
+    if len(together) > 1:
+        root[np.isin(root, together)] = together[0]
