@@ -4,7 +4,8 @@ An item is a few dozen words and a document thousands, so whole sets would hardl
 minwise token. Items are therefore partitioned by size, and for each size class documents are cut
 into overlapping stretches of at most four times an item of that class. A stretch that holds an
 item agrees with it on a fourth or more of its tokens; one shared token makes a candidate, and
-the exact share of the item's runs of five words that the document contains decides.
+the exact share of the item's runs of five words that the document contains decides. An item of
+fewer words is a single run of its own length, and looked up among the document's runs of that length.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm.words import shingle_hashes, slices, split_words
+from kestrel.llm.words import SHINGLE_WORDS, Words, shingle_hashes, slices, split_words
 from kestrel.session import table_path
 
 TOKENS = 48
 CONTAINED = 0.8
-SMALLEST_CLASS = 8
-#: Items that are searched for in one pass over the documents; more items take more passes.
+#: Items, and bytes of them, that are searched for in one pass over the documents; more take more passes.
 ITEMS_AT_ONCE = 20_000
+BYTES_AT_ONCE = 32 << 20
 
 _RNG = np.random.Generator(np.random.PCG64(1))
 _FLIPS = _RNG.integers(0, 2**63, TOKENS, dtype=np.uint64)
@@ -35,28 +36,36 @@ def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAI
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored. An item is
     the set of its runs of five words with A-Z read as a-z, ``n_shingles`` in number, and is
     contained if ``contained`` of them occur in the document. An item of fewer words is one run and
-    only found in a document that is nothing else; null and empty texts are never found and contain
+    contained where its words stand together; null and empty texts are never found and contain
     nothing. Rows that repeat an id are searched and reported each.
     """
-    ranked = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    passes = max(1, -(-ranked.count() // ITEMS_AT_ONCE))
     docs, found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), None
-    for i in range(passes):
-        rows = ranked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).toArrow()
+    for some in _passes(items):
         own = docs.mapInArrow(
-            _search(_Items(rows.combine_chunks()), contained),
-            "doc_id long, item_id long, n_shingles long, n_shared long, containment double",
+            _reported(some, contained), "doc_id long, item_id long, n_shingles long, n_shared long, containment double"
         )
         found = own if found is None else found.union(own)
     return found
 
 
 def without_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED) -> DataFrame:
-    """``docs`` without those that contain an item, all columns as they were."""
-    # By text, as ids may be null or repeat.
-    text_id = F.xxhash64(docs["text"].cast("string"))
-    found = contained_items(docs.select(text_id.alias("doc_id"), "text"), items, contained)
-    return docs.join(found.select(F.col("doc_id").alias("__found")).distinct(), text_id == F.col("__found"), "left_anti")
+    """``docs`` without those that contain an item, all columns as they were.
+
+    Rows are judged where they lie, each by its own text, whatever its id. Items under five words are
+    everyday phrases, so only documents that are nothing else are left out for them.
+    """
+    for some in _passes(items):
+        docs = docs.mapInArrow(_clean(some, contained), docs.schema)
+    return docs
+
+
+def _passes(items: DataFrame) -> Iterator[_Items]:
+    """The items in portions of bounded size."""
+    rows = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    n, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(1, -(-n // ITEMS_AT_ONCE), -(-size // BYTES_AT_ONCE))
+    for i in range(passes):
+        yield _Items(rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).toArrow().combine_chunks())
 
 
 def documents_with_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +82,16 @@ class _Items:
         text = rows["text"].combine_chunks()
         words = split_words(text.chunk(0) if isinstance(text, pa.ChunkedArray) else text)
         shingles, first = shingle_hashes(words.hashes(), words.first)
-        self.ids = rows["item_id"].to_pylist()
+        self.ids, self.n_words = rows["item_id"].to_pylist(), words.counts
         self.sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
         by_class: dict[int, list[int]] = {}
-        for i, own in enumerate(self.sets):
-            if len(own):
-                by_class.setdefault(max(SMALLEST_CLASS, 1 << (len(own) - 1).bit_length()), []).append(i)
+        #: number of words under five -> run of so many words -> the items that are this run
+        self.phrases: dict[int, dict[int, list[int]]] = {}
+        for i, (own, n_words) in enumerate(zip(self.sets, words.counts.tolist(), strict=True)):
+            if n_words >= SHINGLE_WORDS:
+                by_class.setdefault(1 << (len(own) - 1).bit_length(), []).append(i)
+            elif n_words:
+                self.phrases.setdefault(n_words, {}).setdefault(int(own[0]), []).append(i)
         #: size class -> for each token function, sorted tokens and the items that have them
         self.tokens = {
             width: [self._lookup(members, j) for j in range(TOKENS)] for width, members in sorted(by_class.items())
@@ -94,17 +107,12 @@ def _token(shingles: np.ndarray, j: int) -> np.ndarray:
     return (shingles ^ _FLIPS[j]) * _FACTORS[j]
 
 
-def _search(items: _Items, contained: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _reported(items: _Items, contained: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
-            words = split_words(part.column("text"))
-            shingles, first = shingle_hashes(words.hashes(), words.first)
-            found, ids = [], part.column("doc_id")
-            for doc, item in sorted(_candidates(items, shingles, first)):
-                own = items.sets[item]
-                shared = int(np.isin(own, shingles[first[doc] : first[doc + 1]]).sum())
-                if shared >= contained * len(own):
-                    found.append((ids[doc].as_py(), items.ids[item], len(own), shared, shared / len(own)))
+            words, ids = split_words(part.column("text")), part.column("doc_id")
+            hits = sorted([*_contained(items, words, contained), *((doc, item, 1) for doc, item in _phrases(items, words))])
+            found = [(ids[doc].as_py(), items.ids[i], len(items.sets[i]), n, n / len(items.sets[i])) for doc, i, n in hits]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), t) for c, t in zip(zip(*found, strict=True) if found else [[]] * 5, _TYPES, strict=True)],
                 ["doc_id", "item_id", "n_shingles", "n_shared", "containment"],
@@ -113,6 +121,38 @@ def _search(items: _Items, contained: float) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
+def _clean(items: _Items, contained: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b)):
+            words, keep = split_words(part.column("text")), np.ones(part.num_rows, bool)
+            keep[[doc for doc, _, _ in _contained(items, words, contained)]] = False
+            keep[[doc for doc, item in _phrases(items, words) if words.counts[doc] == items.n_words[item]]] = False
+            yield part.filter(pa.array(keep))
+
+    return run
+
+
+def _contained(items: _Items, words: Words, contained: float) -> Iterator[tuple[int, int, int]]:
+    """(document, item, shared runs) for items of five words or more."""
+    shingles, first = shingle_hashes(words.hashes(), words.first)
+    for doc, item in _candidates(items, shingles, first):
+        own = items.sets[item]
+        shared = int(np.isin(own, shingles[first[doc] : first[doc + 1]]).sum())
+        if shared >= contained * len(own):
+            yield doc, item, shared
+
+
+def _phrases(items: _Items, words: Words) -> set[tuple[int, int]]:
+    """(document, item) for items of fewer words that stand in a document."""
+    pairs: set[tuple[int, int]] = set()
+    for n_words, known in items.phrases.items():
+        runs, first = shingle_hashes(words.hashes(), words.first, n_words)
+        at = np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64)))
+        docs = np.searchsorted(first, at, "right") - 1
+        pairs.update((doc, item) for doc, run in set(zip(docs.tolist(), runs[at].tolist(), strict=True)) for item in known[run])
+    return pairs
+
+
 _TYPES = [pa.int64()] * 4 + [pa.float64()]
 
 

@@ -36,12 +36,41 @@ def test_items_inside_long_documents_equal_brute_force(spark):
         w[len(w) // 2 : len(w) // 2] = part[: int(len(part) * rng.choice([0.5, 0.9, 1]))]
         docs.append((d, " ".join(w).upper()))
     docs += [(900, None), (901, ""), (902, items[0][1])]
-    want = {(d, i) for d, t in docs for i, x in items if shingles(x) and len(shingles(x) & shingles(t)) >= 0.8 * len(shingles(x))}
+    size = {i: min(5, len(words(x))) for i, x in items}
+    want = {(d, i) for d, t in docs for i, x in items if len(shingles(x, size[i]) & shingles(t, size[i])) >= 0.8 * len(shingles(x, size[i]))}
     frame = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([*items, (99, None)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_items.contained_items(*frame).collect()} == want and len(want) > 40
     assert benchmark_items.without_items(frame[0], frame[1].limit(0)).count() == len(docs)
 
 
+def test_short_items_inside_long_documents_equal_brute_force(spark):
+    # Made-up items of one to eight words, some of them in the middle of long texts.
+    rng = random.Random(9)
+    items = [(i, " ".join(f"i{rng.randrange(60)}" for _ in range(1 + i % 8))) for i in range(64)]
+    docs = []
+    for d in range(150):
+        w = [f"w{rng.randrange(999)}" for _ in range(rng.choice([0, 2, 3000]))]
+        w[len(w) // 2 : len(w) // 2] = items[rng.randrange(64)][1].split()
+        docs.append((d, " ".join(w), "other"))
+    docs.append((900, None, None))
+
+    def holds(text, item):
+        k = min(5, len(words(item)))
+        own = shingles(item, k)
+        return len(own & shingles(text, k)) >= 0.8 * len(own)
+
+    want = {(d, i) for d, t, _ in docs for i, x in items if holds(t, x)}
+    frame = spark.createDataFrame(docs, "doc_id long, text string, item_id string"), spark.createDataFrame(items, "item_id long, text string")
+    got = [(r.doc_id, r.item_id) for r in benchmark_items.contained_items(*frame).collect()]
+    assert set(got) == want and len(got) == len(want) > 150
+    # Short phrases alone don't condemn a longer text.
+    by_id = dict(items)
+    gone = {d for d, t, _ in docs for i, x in items if (d, i) in want and (len(words(x)) >= 5 or words(t) == words(x))}
+    left = benchmark_items.without_items(*frame)
+    assert left.columns == frame[0].columns and {r.doc_id for r in left.collect()} == {d for d, _, _ in docs} - gone
+    assert any(len(words(by_id[i])) < 5 and d not in gone for d, i in want)
+
+
 def plain_spans(text):
     def luhn(d):
         return sum((int(c) * (1 + i % 2)) - 9 * (int(c) * (1 + i % 2) > 9) for i, c in enumerate(reversed(d))) % 10 == 0
