@@ -1,10 +1,11 @@
 """Log-probabilities of texts under a word model, by a weighted backoff automaton.
 
-States are the words that have been read in training; arcs are the pairs of words seen there, with
-smoothed probabilities. Where a state has no arc for the next word, its failure arc leads to the
-state without a history at a cost, and that state knows every word. Counts cover all training
-texts. No task holds the whole automaton: texts are dealt into blocks, each block asks for the
-counts of its own words and pairs, and builds the part of the automaton that its texts can reach.
+States are the histories of one or two words that have been read in training; arcs are the pairs
+and triples of words seen there, with smoothed probabilities. Where a state has no arc for the next
+word, its failure arc leads, at a cost, to the state with a word less; the state without a history
+knows every word. Counts cover all training texts. No task holds the whole automaton: each block of
+texts asks for the counts of its own words, pairs and triples, and builds the part of the automaton
+that its texts can reach.
 """
 
 from __future__ import annotations
@@ -13,16 +14,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from kestrel.llm.storage import each_group
 from kestrel.llm.words import mix, slices, split_words
 from kestrel.session import table_path
 
-#: Text in a block, about.
-BLOCK_BYTES = 4 << 20
-#: How many times a history must have been read for its pairs to weigh as much as single words.
-PRIOR = 1000.0
+#: Text in a block, at most, unless a single text is longer. Every block sends one row to each bucket
+#: of counts, and there is a bucket for every two blocks, so larger blocks suit very large inputs.
+BLOCK_BYTES = 8 << 20
+#: How many times a history of one and of two words must have been read to weigh as much as what is
+#: known with a word less.
+PRIORS = 1000.0, 10.0
+#: Words that are read one after another; longer texts are resumed in the state they have reached.
+STRETCH_WORDS = 256
 
 _START, _END = np.uint64(1), np.uint64(2)
 _NAMES = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -35,27 +41,22 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
     Tokens are words with A-Z read as a-z, then one end. Returns doc_id, n_tokens, n_known (tokens
     that occur in training), train_tokens, base_score (log10 probability by single tokens, each
     count raised by a half) and score (the same by the automaton). Null and empty texts have the end
-    alone. Rows are scored each, also if ids repeat; ``learned`` may not be null for a row to count.
+    alone. Rows are scored each, also if ids are null or repeat; ``learned`` may not be null for a
+    row to count. ``docs`` must give the same rows in the same order when read again, as files do.
     """
     docs = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learned, F.lit(False)).alias("learned")
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    tokens, kinds = (
-        docs.where("learned").mapInArrow(_vocabulary(blocks), "bucket int, tokens long, words binary")
-        .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_distinct, "tokens long, kinds long").agg(F.sum("tokens"), F.sum("kinds")).first()
-    )
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition("block")
+    buckets = size // (2 * BLOCK_BYTES) + 1
+    blocks = docs.mapInArrow(_blocks, "block long, texts binary").repartition(size // (4 * BLOCK_BYTES) + 1, "block")
     answers = (
-        dealt.sortWithinPartitions("block").mapInArrow(_ask(blocks), "bucket int, block int, grams binary, counts binary")
+        blocks.mapInArrow(_ask(buckets), "bucket int, block long, grams binary, counts binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_answer, "bucket int, block int, counts binary")
+        .mapInArrow(_answer, "bucket int, block long, counts binary, tokens long, kinds long")
     )
-    score = _score(blocks, tokens or 0, kinds or 0)
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,75 +68,74 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _vocabulary(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The distinct words of each batch, by bucket, with the number of tokens."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, limit=BLOCK_BYTES)):
-            words = split_words(part.column("text"))
-            found = np.unique(np.append(words.hashes(), _END))
-            bucket = (found % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [_short(found[order[a:b]], buckets) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            tokens = np.zeros(buckets, np.int64)
-            tokens[0] = len(words) + part.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets, dtype=np.int32)), pa.array(tokens), pa.array(rows, pa.binary())], ["bucket", "tokens", "words"]
-            )
-
-    return run
-
-
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in each_group(batches, "bucket"):
-        kinds = len(np.unique(np.concatenate([_long(x) for x in table["words"].to_pylist()])))
-        tokens = int(table["tokens"].to_numpy().sum())
-        yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([kinds])], ["tokens", "kinds"])
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a partition as one compressed value each, numbered across partitions."""
+    number = TaskContext.get().partitionId() << 32
+    for part in (p for b in batches for p in slices(b, limit=BLOCK_BYTES)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(part)
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], ["block", "texts"])
+        number += 1
 
 
 class _Grams:
-    """Words and pairs of a block of texts, and how often they occur in its training texts."""
+    """Words, pairs and triples of a block of texts, and how often they occur in its training texts."""
 
-    def __init__(self, table: pa.Table, buckets: int):
-        text = table["text"].combine_chunks()
-        words = split_words(text.chunk(0) if isinstance(text, pa.ChunkedArray) else text)
+    def __init__(self, packed: bytes):
+        self.texts = pa.ipc.open_stream(packed).read_all().combine_chunks()
+        words = split_words(self.texts["text"].chunk(0))
         # Each text is a start, its words and an end.
         self.first = words.first + 2 * np.arange(len(words.first))
         tokens = np.full(self.first[-1], _START)
         tokens[np.arange(len(words)) + 1 + 2 * words.text_of_word()] = words.hashes()
         tokens[self.first[1:] - 1] = _END
         self.kinds, self.word = np.unique(tokens, return_inverse=True)
-        learned = np.repeat(table["learned"].to_numpy().astype(bool), np.diff(self.first))
-        after = np.ones(len(tokens), bool)
-        after[self.first[:-1]] = False
-        after = np.flatnonzero(after)
-        pairs = self.word[after - 1] * len(self.kinds) + self.word[after]
-        self.pairs, pair = np.unique(pairs, return_inverse=True)
-        before, then = np.divmod(self.pairs, max(1, len(self.kinds)))
-        self.before, self.then = before, then
-        keys = np.concatenate([self.kinds, mix(self.kinds[before] * np.uint64(3) + mix(self.kinds[then]))])
-        counts = np.concatenate([
-            np.bincount(self.word[learned], minlength=len(self.kinds)), np.bincount(pair[learned[after]], minlength=len(self.pairs))
+        n = len(self.kinds)
+        learned = np.repeat(self.texts["learned"].to_numpy().astype(bool), np.diff(self.first))
+
+        second = np.ones(len(tokens), bool)
+        second[self.first[:-1]] = False
+        third = second.copy()
+        third[self.first[:-1] + 1] = False
+        second, third = np.flatnonzero(second), np.flatnonzero(third)
+        self.pairs, pair = np.unique(self.word[second - 1] * n + self.word[second], return_inverse=True)
+        self.pair = np.full(len(tokens), -1)  # that ends at each token
+        self.pair[second] = pair
+        self.triples, triple = np.unique(self.pair[third - 1] * n + self.word[third], return_inverse=True)
+        self.last_pair = np.empty(len(self.triples), np.int64)  # of each triple
+        self.last_pair[triple] = self.pair[third]
+
+        before, then = np.divmod(self.pairs, n)
+        pair_keys = mix(self.kinds[before] * np.uint64(3) + mix(self.kinds[then]))
+        before, then = np.divmod(self.triples, n)
+        triple_keys = mix(pair_keys[before] * np.uint64(5) + mix(self.kinds[then]))
+        # 55 bits tell grams apart; the last bit marks single tokens, of which the start is none.
+        self.keys = np.concatenate([self.kinds, pair_keys, triple_keys]) >> np.uint64(9) << np.uint64(1)
+        self.keys[:n] |= (self.kinds != _START).astype(np.uint64)
+        self.own = np.concatenate([
+            np.bincount(self.word[learned], minlength=n),
+            np.bincount(pair[learned[second]], minlength=len(self.pairs)),
+            np.bincount(triple[learned[third]], minlength=len(self.triples)),
         ])
-        bucket = (keys % np.uint64(buckets)).astype(np.int64)
-        self.order = np.argsort(bucket, kind="stable")
-        self.edges = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
-        self.keys, self.counts = keys[self.order], counts[self.order]
+        self.order = np.argsort(self.keys)
 
 
 def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What each block must know, by bucket: its words and pairs with its own counts."""
+    """What each block must know, by bucket: its grams with its own counts. A bucket is a range of keys."""
+    bounds = np.array([-(-(b << 56) // buckets) for b in range(buckets + 1)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in each_group(batches, "block"):
-            grams = _Grams(texts, buckets)
-            parts = list(zip(grams.edges[:-1], grams.edges[1:], strict=True))
+        for block, texts in ((x, y) for b in batches for x, y in zip(b["block"], b["texts"], strict=True)):
+            grams = _Grams(texts.as_py())
+            keys, own = grams.keys[grams.order], grams.own[grams.order]
+            edges = np.searchsorted(keys, bounds)
+            parts = list(zip(edges[:-1], edges[1:], strict=True))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, texts["block"][0].as_py(), np.int32)),
-                    pa.array([_short(grams.keys[a:b], buckets) for a, b in parts], pa.binary()),
-                    pa.array([_packed(grams.counts[a:b]) for a, b in parts], pa.binary()),
+                    pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, block.as_py())),
+                    pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                    pa.array([_packed(own[a:b]) for a, b in parts], pa.binary()),
                 ],
                 ["bucket", "block", "grams", "counts"],
             )
@@ -144,84 +144,89 @@ def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each request, the counts over all blocks, in the order of the request."""
+    """For each request, the counts over all blocks in the order of the request, and how many tokens
+    and distinct tokens of the training texts the bucket has."""
     for requests in each_group(batches, "bucket"):
-        asked = [_long(x) for x in requests["grams"].to_pylist()]
+        asked = [np.cumsum(_unpacked(x)) for x in requests["grams"].to_pylist()]
         own = np.concatenate([_unpacked(x) for x in requests["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(asked), return_inverse=True)
-        total = np.bincount(place, own).astype(np.int64)[place] if len(place) else own
+        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(place, own, minlength=len(keys)).astype(np.int64)
+        single = total[keys % np.uint64(2) == 1]
         ends = np.cumsum([len(x) for x in asked])
-        counts = [_packed(total[e - len(x) : e]) for e, x in zip(ends, asked, strict=True)]
-        yield from pa.table(
-            {"bucket": requests["bucket"], "block": requests["block"], "counts": pa.array(counts, pa.binary())}
-        ).combine_chunks().to_batches()
-
-
-def _short(keys: np.ndarray, buckets: int) -> bytes:
-    """Keys of one bucket in six bytes each: what tells them apart within the bucket."""
-    return (keys // np.uint64(buckets)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _long(short: bytes) -> np.ndarray:
-    keys = np.zeros((len(short) // 6, 8), np.uint8)
-    keys[:, :6] = np.frombuffer(short, np.uint8).reshape(-1, 6)
-    return keys.view("<u8").ravel()
+        yield from pa.table({
+            "bucket": requests["bucket"], "block": requests["block"],
+            "counts": pa.array([_packed(total[place[e - len(x) : e]]) for e, x in zip(ends, asked, strict=True)], pa.binary()),
+            "tokens": np.full(len(asked), single.sum()), "kinds": np.full(len(asked), np.count_nonzero(single)),
+        }).combine_chunks().to_batches()
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    return len(counts).to_bytes(8, "little") + pa.compress(counts.astype(np.int64).tobytes(), "zstd", asbytes=True)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, all their lowest bytes first, so that the many zeros above them compress."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd"), np.int64)
-
-
-def _score(buckets: int, train_tokens: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = _Grams(texts, buckets)
-        by_bucket = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist(), strict=True))
-        counts = np.empty(len(grams.keys), np.int64)
-        counts[grams.order] = np.concatenate([_unpacked(by_bucket[b]) for b in range(buckets)])
-        seen, pairs = counts[: len(grams.kinds)], counts[len(grams.kinds) :]
-        single = (seen + 0.5) / (train_tokens + 0.5 * (kinds + 1))
-        base, known = np.log10(single)[grams.word], (seen > 0)[grams.word]
-        start = grams.first[:-1]
-        base[start], known[start] = 0, False
-        columns = [
-            texts["doc_id"], np.diff(grams.first) - 1, np.add.reduceat(known.astype(np.int64), start),
-            np.full(len(texts), train_tokens), np.add.reduceat(base, start), _traverse(grams, seen, pairs, single),
-        ]
-        return pa.table([pa.chunked_array(c) if isinstance(c, list) else c for c in columns], names=_NAMES).cast(
-            pa.schema(list(zip(_NAMES, _TYPES, strict=True)))
-        )
-
-    return run
-
-
-def _traverse(grams: _Grams, seen: np.ndarray, pairs: np.ndarray, single: np.ndarray) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+
+
+def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
+    grams = _Grams(block["texts"][0].as_py())
+    answers = answers.sort_by("bucket")
+    counts = np.empty(len(grams.keys), np.int64)
+    counts[grams.order] = np.concatenate([_unpacked(x) for x in answers["counts"].to_pylist()])
+    train_tokens, kinds = (int(answers[x].to_numpy().sum()) for x in ("tokens", "kinds"))
+    seen, pairs, triples = np.split(counts, np.cumsum([len(grams.kinds), len(grams.pairs)]))
+    single = (seen + 0.5) / (train_tokens + 0.5 * (kinds + 1))
+    base, known = np.log10(single)[grams.word], (seen > 0)[grams.word]
+    start = grams.first[:-1]
+    base[start], known[start] = 0, False
+    columns = [
+        grams.texts["doc_id"], np.diff(grams.first) - 1, np.add.reduceat(known.astype(np.int64), start),
+        np.full(len(start), train_tokens), np.add.reduceat(base, start), _traverse(grams, seen, pairs, triples, single),
+    ]
+    return pa.table(columns, names=_NAMES).cast(pa.schema(list(zip(_NAMES, _TYPES, strict=True))))
+
+
+def _traverse(grams: _Grams, seen: np.ndarray, pairs: np.ndarray, triples: np.ndarray, single: np.ndarray) -> np.ndarray:
     """Read all texts of a block from left to right, each carrying its state and its score."""
-    n = len(grams.kinds)
-    arcs = grams.pairs[pairs > 0]
-    before, then = grams.before[pairs > 0], grams.then[pairs > 0]
-    arc_score = np.log10((pairs[pairs > 0] + PRIOR * single[then]) / (seen[before] + PRIOR))
-    failure, alone = np.log10(PRIOR / (seen + PRIOR)), np.log10(single)
-    no_history = n
-    after = np.where(seen > 0, np.arange(n), no_history)
-
-    sizes = np.diff(grams.first)
+    n, (prior, long_prior) = len(grams.kinds), PRIORS
+    before, then = np.divmod(grams.pairs, n)
+    by_pair = (pairs + prior * single[then]) / (seen[before] + prior)
+    by_triple = (triples + long_prior * by_pair[grams.last_pair]) / (pairs[grams.triples // n] + long_prior)
+
+    # States: the words, the pairs, and last the one without a history. An arc is state * n + word.
+    bare = n + len(pairs)
+    after_word = np.where(seen > 0, np.arange(n), bare)
+    fails_to = np.concatenate([np.full(n, bare), after_word[then], [bare]])
+    fail_score = np.log10(np.concatenate([prior / (seen + prior), long_prior / (pairs + long_prior), [1.0]]))
+    two, three = np.flatnonzero(pairs), np.flatnonzero(triples)
+    arcs = np.concatenate([grams.pairs[two], n * n + grams.triples[three], [np.iinfo(np.int64).max]])
+    leads_to = n + np.concatenate([two, grams.last_pair[three], [0]])
+    arc_score, alone = np.log10(np.concatenate([by_pair[two], by_triple[three], [1.0]])), np.log10(single)
+
+    # Stretches of all texts, the longest first, each in the state that the words before it lead to.
+    reads = np.diff(grams.first) - 1
+    stretches = -(-reads // STRETCH_WORDS)
+    text = np.repeat(np.arange(len(reads)), stretches)
+    offset = STRETCH_WORDS * (np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+    sizes = np.minimum(STRETCH_WORDS, reads[text] - offset)
     order = np.argsort(-sizes, kind="stable")
-    begin, left = grams.first[:-1][order], -np.sort(-sizes)
-    score, state = np.zeros(len(order)), after[grams.word[begin]]
-    for step in range(1, int(left[0]) if len(left) else 0):
-        active = np.searchsorted(-left, -step, "left")
+    text, sizes, begin = text[order], sizes[order], (grams.first[text] + 1 + offset)[order]
+    pair = grams.pair[begin - 1]
+    state = np.where((pair >= 0) & (np.append(pairs, 0)[pair] > 0), n + pair, after_word[grams.word[begin - 1]])
+    score = np.zeros(len(text))
+    for step in range(int(sizes[0]) if len(sizes) else 0):
+        active = int(np.searchsorted(-sizes, -step, "left"))
         word, at = grams.word[begin[:active] + step], state[:active]
-        wanted = at * n + word
-        arc = np.minimum(np.searchsorted(arcs, wanted), max(len(arcs) - 1, 0))
-        found = (arcs[arc] == wanted) & (at != no_history) if len(arcs) else np.zeros(active, bool)
-        fails = ~found & (at != no_history)
-        score[:active] += np.where(found, arc_score[arc] if len(arcs) else 0.0, alone[word])
-        score[:active][fails] += failure[at[fails]]
-        state[:active] = after[word]
-    out = np.empty(len(order))
-    out[order] = score
-    return out
+        arc = np.searchsorted(arcs, at * n + word)
+        for _ in PRIORS:
+            lost = np.flatnonzero((arcs[arc] != at * n + word) & (at != bare))
+            score[lost] += fail_score[at[lost]]
+            at[lost] = fails_to[at[lost]]
+            arc[lost] = np.searchsorted(arcs, at[lost] * n + word[lost])
+        found = at != bare
+        score[:active] += np.where(found, arc_score[arc], alone[word])
+        state[:active] = np.where(found, leads_to[arc], after_word[word])
+    return np.bincount(text, score, minlength=len(reads))

@@ -122,23 +122,33 @@ def test_terms_far_from_the_data_and_in_other_texts(spark):
 
 def test_scores_equal_a_plain_backoff_model(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(language_model, "STRETCH_WORDS", 7)
     rng = random.Random(5)
-    rows = [(i, " ".join(rng.choice("The the a b c d e f".split()) for _ in range(rng.randrange(30)))) for i in range(90)] + [(90, None), (91, "new words")]
-    got = {r.doc_id: r for r in language_model.scored_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 != 1).collect()}
-    texts = {d: [*words(t), None] for d, t in rows}
-    one, two = Counter(), Counter()
-    for d, t in texts.items():
-        if d % 3 != 1:
+    rows = [(i, " ".join(rng.choice("The the a b c d e f".split()) for _ in range(rng.randrange(30)))) for i in range(90)]
+    rows += [(90, None), (91, "new words"), (92, ""), (None, "a b"), (93, "a b c " * 4000), (94, "a b c " * 4000)]
+    texts = [(d, [*words(t), None]) for d, t in rows]
+    one, two, three = Counter(), Counter(), Counter()
+    for d, t in texts:
+        if d is not None and d % 3 != 1:
             one.update(["start", *t])
             two.update(zip(["start", *t], t, strict=False))
+            three.update(zip(["start", *t], t, t[1:], strict=False))
     total = sum(n for w, n in one.items() if w != "start")
     kinds = len(one) - 1
-    for d, t in texts.items():
+    want = []
+    for d, t in texts:
         p = {w: (one[w] + 0.5) / (total + 0.5 * (kinds + 1)) for w in t}
-        base = sum(math.log10(p[w]) for w in t)
-        score = sum(math.log10((two[v, w] + 1000 * p[w]) / (one[v] + 1000)) for v, w in zip(["start", *t], t, strict=False))
-        assert (got[d].n_tokens, got[d].n_known, got[d].train_tokens) == (len(t), sum(one[w] > 0 for w in t), total)
-        assert got[d].base_score == pytest.approx(base) and got[d].score == pytest.approx(score)
+        score, told = 0.0, ["start", *t]
+        for i, w in enumerate(t):
+            likely = (two[told[i], w] + 1000 * p[w]) / (one[told[i]] + 1000)
+            if i:
+                likely = (three[told[i - 1], told[i], w] + 10 * likely) / (two[told[i - 1], told[i]] + 10)
+            score += math.log10(likely)
+        want.append((-1 if d is None else d, len(t), sum(one[w] > 0 for w in t), total, pytest.approx(sum(math.log10(p[w]) for w in t)), pytest.approx(score)))
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, block string")
+    got = [(-1 if r.doc_id is None else r.doc_id, *r[1:]) for r in language_model.scored_texts(frame, F.col("doc_id") % 3 != 1).collect()]
+    assert sorted(got, key=lambda r: r[0]) == sorted(want, key=lambda r: r[0])
+    assert language_model.scored_texts(frame.limit(0), F.lit(True)).count() == 0
 
 
 def test_toxicity_of_held_out_texts(spark):
