@@ -22,8 +22,10 @@ from kestrel.llm.words import mix, slices, split_words
 from kestrel.session import table_path
 
 #: Text in a block, at most, unless a single text is longer. Every block sends one row to each bucket
-#: of counts, and there is a bucket for every two blocks, so larger blocks suit very large inputs.
-BLOCK_BYTES = 8 << 20
+#: of counts, and there is a bucket for every eight blocks, so larger blocks suit very large inputs.
+BLOCK_BYTES = 4 << 20
+#: Keys of a bucket that are added up at once, about.
+RANGE_KEYS = 1 << 19
 #: How many times a history of one and of two words must have been read to weigh as much as what is
 #: known with a word less.
 PRIORS = 1000.0, 10.0
@@ -48,8 +50,8 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learned, F.lit(False)).alias("learned")
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // (2 * BLOCK_BYTES) + 1
-    blocks = docs.mapInArrow(_blocks, "block long, texts binary").repartition(size // (4 * BLOCK_BYTES) + 1, "block")
+    buckets = size // (8 * BLOCK_BYTES) + 1
+    blocks = docs.mapInArrow(_blocks, "block long, texts binary").repartition(size // (8 * BLOCK_BYTES) + 1, "block")
     answers = (
         blocks.mapInArrow(_ask(buckets), "bucket int, block long, grams binary, counts binary")
         .repartition("bucket").sortWithinPartitions("bucket")
@@ -148,18 +150,36 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     and distinct tokens of the training texts the bucket has."""
     for requests in each_group(batches, "bucket"):
         asked = [np.cumsum(_unpacked(x)) for x in requests["grams"].to_pylist()]
-        own = np.concatenate([_unpacked(x) for x in requests["counts"].to_pylist()])
-        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        total = np.bincount(place, own, minlength=len(keys)).astype(np.int64)
-        single = total[keys % np.uint64(2) == 1]
-        ends = np.cumsum([len(x) for x in asked])
+        counts = [_unpacked(x) for x in requests["counts"].to_pylist()]
+        tokens, kinds = _add_up(asked, counts)
         yield from pa.table({
-            "bucket": requests["bucket"], "block": requests["block"],
-            "counts": pa.array([_packed(total[place[e - len(x) : e]]) for e, x in zip(ends, asked, strict=True)], pa.binary()),
-            "tokens": np.full(len(asked), single.sum()), "kinds": np.full(len(asked), np.count_nonzero(single)),
+            "bucket": requests["bucket"], "block": requests["block"], "counts": pa.array(map(_packed, counts), pa.binary()),
+            "tokens": np.full(len(asked), tokens), "kinds": np.full(len(asked), kinds),
         }).combine_chunks().to_batches()
 
 
+def _add_up(asked: list[np.ndarray], counts: list[np.ndarray]) -> tuple[int, int]:
+    """Replace each count by the sum over all requests for its key, one range of keys after another.
+    Returns the number of tokens and of distinct tokens."""
+    ends = [(int(x[0]), int(x[-1])) for x in asked if len(x)] or [(0, 0)]
+    low, high = min(a for a, _ in ends), max(b for _, b in ends)
+    steps = sum(map(len, asked)) // RANGE_KEYS + 1
+    bounds = np.array([low + (high + 1 - low) * i // steps for i in range(steps + 1)], np.uint64)
+    cuts = [np.searchsorted(x, bounds) for x in asked]
+    tokens = kinds = 0
+    for i in range(steps):
+        parts = [slice(c[i], c[i + 1]) for c in cuts]
+        keys, place = np.unique(np.concatenate([x[p] for x, p in zip(asked, parts, strict=True)]), return_inverse=True)
+        own = np.concatenate([x[p] for x, p in zip(counts, parts, strict=True)])
+        total = np.bincount(place, own, minlength=len(keys)).astype(np.uint64)
+        single = total[keys % np.uint64(2) == 1]
+        tokens, kinds, sums = tokens + int(single.sum()), kinds + np.count_nonzero(single), total[place]
+        ends = np.cumsum([p.stop - p.start for p in parts])
+        for x, p, end in zip(counts, parts, ends, strict=True):
+            x[p] = sums[end - (p.stop - p.start) : end]
+    return tokens, kinds
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Whole numbers, all their lowest bytes first, so that the many zeros above them compress."""
     planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
@@ -168,7 +188,7 @@ def _packed(numbers: np.ndarray) -> bytes:
 
 def _unpacked(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+    return np.array(planes.reshape(8, -1).T, order="C").view("<u8").ravel()
 
 
 def _score(block: pa.Table, answers: pa.Table) -> pa.Table:

@@ -123,6 +123,7 @@ def test_terms_far_from_the_data_and_in_other_texts(spark):
 def test_scores_equal_a_plain_backoff_model(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 700)
     monkeypatch.setattr(language_model, "STRETCH_WORDS", 7)
+    monkeypatch.setattr(language_model, "RANGE_KEYS", 20)
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choice("The the a b c d e f".split()) for _ in range(rng.randrange(30)))) for i in range(90)]
     rows += [(90, None), (91, "new words"), (92, ""), (None, "a b"), (93, "a b c " * 4000), (94, "a b c " * 4000)]
