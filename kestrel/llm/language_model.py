@@ -22,7 +22,7 @@ from kestrel.llm.words import mix, slices, split_words
 from kestrel.session import table_path
 
 #: Text in a block, at most, unless a single text is longer. Every block sends one row to each bucket
-#: of counts, and there is a bucket for every eight blocks, so larger blocks suit very large inputs.
+#: of counts, and there is a bucket for every four blocks, so larger blocks suit very large inputs.
 BLOCK_BYTES = 4 << 20
 #: Keys of a bucket that are added up at once, about.
 RANGE_KEYS = 1 << 19
@@ -50,7 +50,7 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learned, F.lit(False)).alias("learned")
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // (8 * BLOCK_BYTES) + 1
+    buckets = size // (4 * BLOCK_BYTES) + 1
     blocks = docs.mapInArrow(_blocks, "block long, texts binary").repartition(size // (8 * BLOCK_BYTES) + 1, "block")
     answers = (
         blocks.mapInArrow(_ask(buckets), "bucket int, block long, grams binary, counts binary")
@@ -127,20 +127,24 @@ def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     """What each block must know, by bucket: its grams with its own counts. A bucket is a range of keys."""
     bounds = np.array([-(-(b << 56) // buckets) for b in range(buckets + 1)], np.uint64)
 
+    def request(block: int, texts: bytes) -> pa.RecordBatch:
+        grams = _Grams(texts)
+        keys, own = grams.keys[grams.order], grams.own[grams.order]
+        edges = np.searchsorted(keys, bounds)
+        parts = list(zip(edges[:-1], edges[1:], strict=True))
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, block)),
+                pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                pa.array([_packed(own[a:b]) for a, b in parts], pa.binary()),
+            ],
+            ["bucket", "block", "grams", "counts"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in ((x, y) for b in batches for x, y in zip(b["block"], b["texts"], strict=True)):
-            grams = _Grams(texts.as_py())
-            keys, own = grams.keys[grams.order], grams.own[grams.order]
-            edges = np.searchsorted(keys, bounds)
-            parts = list(zip(edges[:-1], edges[1:], strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, block.as_py())),
-                    pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                    pa.array([_packed(own[a:b]) for a, b in parts], pa.binary()),
-                ],
-                ["bucket", "block", "grams", "counts"],
-            )
+        for batch in batches:
+            for block, texts in zip(batch["block"], batch["texts"], strict=True):
+                yield request(block.as_py(), texts.as_py())
 
     return run
 
@@ -149,13 +153,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each request, the counts over all blocks in the order of the request, and how many tokens
     and distinct tokens of the training texts the bucket has."""
     for requests in each_group(batches, "bucket"):
-        asked = [np.cumsum(_unpacked(x)) for x in requests["grams"].to_pylist()]
-        counts = [_unpacked(x) for x in requests["counts"].to_pylist()]
-        tokens, kinds = _add_up(asked, counts)
-        yield from pa.table({
-            "bucket": requests["bucket"], "block": requests["block"], "counts": pa.array(map(_packed, counts), pa.binary()),
-            "tokens": np.full(len(asked), tokens), "kinds": np.full(len(asked), kinds),
-        }).combine_chunks().to_batches()
+        yield from _answered(requests).to_batches()
+
+
+def _answered(requests: pa.Table) -> pa.Table:
+    asked = [np.cumsum(_unpacked(x.as_py())) for x in requests["grams"]]
+    counts = [_unpacked(x.as_py()) for x in requests["counts"]]
+    tokens, kinds = _add_up(asked, counts)
+    return pa.table({
+        "bucket": requests["bucket"], "block": requests["block"], "counts": pa.array(map(_packed, counts), pa.binary()),
+        "tokens": np.full(len(asked), tokens), "kinds": np.full(len(asked), kinds),
+    }).combine_chunks()
 
 
 def _add_up(asked: list[np.ndarray], counts: list[np.ndarray]) -> tuple[int, int]:
