@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from kestrel.operators.factors import block_pairs, by_length, predict_pairs, still_open, top_k_by_dot
+from kestrel.operators.factors import best_of_blocks, block_pairs, by_length, predict_pairs, still_open, top_k_by_dot
 
 
 def _factors(spark, n, seed, quantised=True):
@@ -78,3 +78,24 @@ def test_excluded_pairs_are_left_out_in_every_tier(spark):
     excluded = spark.createDataFrame(sorted(without), "query_id long, candidate_id long")
     found = top_k_by_dot(frame(wanted), frame(vectors), 7, 16, excluded=excluded)
     assert _lists(found) == _plain_top(wanted, vectors, 7, without)
+
+
+def test_large_tables_are_cut_into_few_blocks(spark):
+    # Every block travels to all blocks it is multiplied with.
+    ids = spark.range(100_000).select("id", F.array(F.rand(1), F.rand(2)).alias("features"))
+    tiers = by_length(ids)
+    assert tiers.starts == [0, 1]
+    assert block_pairs(ids.withColumn("last", F.lit(0)), tiers, 0, 4).count() == 4
+
+
+def test_tiles_of_two_blocks_give_exact_lists():
+    rng = np.random.default_rng(8)
+    # Small integers, so that scores tie, over several tiles in both directions.
+    q, c = rng.integers(-3, 4, (600, 4)).astype(float), rng.integers(-3, 4, (5000, 4)).astype(float)
+    q_ids, c_ids = rng.permutation(600) + 7, rng.permutation(5000) + 11
+    x = rng.integers(0, 600, 40_000), rng.integers(0, 5000, 40_000)
+    found = best_of_blocks(q_ids, q, c_ids, c, 6, (q_ids[x[0]], c_ids[x[1]]))
+    scores = q @ c.T
+    scores[x] = -np.inf
+    want = [(q_ids[i], c_ids[j], scores[i, j]) for i in range(600) for j in np.lexsort((c_ids, -scores[i]))[:6]]
+    assert sorted(zip(*(v.tolist() for v in found))) == sorted(want)
