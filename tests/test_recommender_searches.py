@@ -81,3 +81,8 @@ def test_ids_of_64_bits_give_the_same_answers_under_their_own_ids(spark, scratch
         cold = rec.model_rmse(model, wide.union(spark.createDataFrame([(3, 3, 1.0)], wide.schema))).first()
         assert cold["n_rows"] == cold["n_scored"] + 1
         assert model.userFactors.filter("id = -7").count() == 1
+
+
+def test_fits_get_more_blocks_as_the_log_grows():
+    assert [recommender_jobs.fit_blocks(n) for n in (0, 500_000, 500_001, 80_000_000)] == [1, 1, 2, 8]
+    assert [recommender_jobs.fits_at_once(n) for n in (1, 2, 8)] == [8, 8, 2]
