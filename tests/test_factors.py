@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from kestrel.operators.factors import best_of_blocks, block_pairs, by_length, predict_pairs, still_open, top_k_by_dot
+from kestrel.operators.factors import best_of_blocks, block_pairs, by_length, predict_pairs, still_open, top_k_by_dot, with_excluded
 
 
 def _factors(spark, n, seed, quantised=True):
@@ -80,6 +80,13 @@ def test_excluded_pairs_are_left_out_in_every_tier(spark):
     assert _lists(found) == _plain_top(wanted, vectors, 7, without)
 
 
+def test_excluded_pairs_have_no_missing_vectors(spark):
+    candidates = spark.createDataFrame([(0, 0, 5, [1.0], None)], "_qb int, _cb int, id long, features array<double>, query_id long")
+    known = spark.createDataFrame([(0, 0, 7, 5)], "_qb int, _cb int, query_id long, candidate_id long")
+    rows = {r["query_id"]: (r["id"], r["features"]) for r in with_excluded(candidates, known).collect()}
+    assert rows == {None: (5, [1.0]), 7: (5, [])}
+
+
 def test_large_tables_are_cut_into_few_blocks(spark):
     # Every block travels to all blocks it is multiplied with.
     ids = spark.range(100_000).select("id", F.array(F.rand(1), F.rand(2)).alias("features"))
