@@ -41,6 +41,12 @@ RANGE_STEPS = 4
 #: Sets whose tokens agree this much less than asked for are still compared in full; with 64
 #: tokens, this is four standard errors.
 SLACK = 0.18
+#: Documents that have to be compared in full are told from most others by a table of so many
+#: 64-bit masks, before any text is shuffled.
+MASKS = 1 << 19
+
+# Eight bits of each token: enough to see how many agree, and much less to shuffle than whole ones.
+MARKS = "transform(tokens, token -> cast((token & 255) - 128 as tinyint))"
 
 _RNG = np.random.Generator(np.random.PCG64(3))
 _FLIPS = _RNG.integers(0, 2**63, TREES * LEVELS, dtype=np.uint64)
@@ -70,12 +76,12 @@ def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     points = sets.where("n_shingles > 0").join(
         equal.where("point is not null"), (sets.set_id == equal.set_id) & (sets.doc_id == equal.point), "left_semi"
     ).select(F.col("doc_id").alias("point"), "n_shingles", "tokens")
-    points = stored(points.dropDuplicates(["point"]), "points")
+    points = stored(points.dropDuplicates(["point"]), "points").withColumn("marks", F.expr(MARKS))
     nodes, crowds = _small_nodes(points)
     roots = connected_components(_links(docs, nodes, min_percent))
     if crowds is not None:
         again = _unlinked_with_all(_by_size(crowds, min_percent), roots)
-        missed = _links(docs, again.join(points, "point"), min_percent)
+        missed = _links(docs, again.join(points.select("point", "n_shingles", "marks"), "point"), min_percent)
         roots = connected_components(missed.union(roots))
     merged = equal.join(roots, equal.point == roots.id, "left").select(
         "set_id", F.coalesce("root", "point").alias("component_id")
@@ -150,18 +156,26 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(docs: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame:
     """Edges (a, b) that connect the points of each node as their links do."""
-    near = _by_node(nodes, _candidates(min_percent), "node long, point long")
+    near = stored(_by_node(nodes, _candidates(min_percent), "node long, point long"), "near")
     of_point = near.groupBy("point").agg(F.collect_set("node").alias("nodes"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("point"), F.col("text").cast("string"))
     full = (
-        docs.select(F.col("doc_id").cast("long").alias("point"), F.col("text").cast("string"))
+        _likely_among(texts, near)
         .join(of_point, "point")
         .mapInArrow(_full_sets, "node long, point long, members binary")
     )
     return _by_node(full, _confirmed(min_percent), "a long, b long")
 
 
+def _likely_among(texts: DataFrame, near: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose point is not in ``near``; none that is there gets lost."""
+    slot, bit = F.expr(f"pmod(xxhash64(point), {MASKS})"), F.expr("shiftleft(1L, int(pmod(xxhash64(point, 1), 64)))")
+    masks = near.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("mask"))
+    return texts.join(F.broadcast(masks), slot == F.col("slot")).where(F.col("mask").bitwiseAND(bit) != 0).select(*texts.columns)
+
+
 def _small_nodes(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Each point's node in every tree: (node, point, n_shingles, tokens); and the members of nodes
+    """Each point's node in every tree: (node, point, n_shingles, marks); and the members of nodes
     that are crowded at the full level: (node, point, n_shingles), or None without such nodes.
 
     Only the rows of crowded nodes go on to the next level, from a table of their own. A node that
@@ -173,8 +187,8 @@ def _small_nodes(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     placed = trees.withColumn("node", F.expr("xxhash64(tree, tokens[tree])"))
     crowded = _crowded(placed)
     if crowded.isEmpty():
-        return placed.select("node", "point", "n_shingles", "tokens"), None
-    small = placed.join(crowded, "node", "left_anti").select("node", "point", "n_shingles", "tokens")
+        return placed.select("node", "point", "n_shingles", "marks"), None
+    small = placed.join(crowded, "node", "left_anti").select("node", "point", "n_shingles", "marks")
     path = F.expr(f"transform(sequence(0, {LEVELS - 1}), level -> tokens[tree + {TREES} * level])")
     placed = placed.select("node", "point", "n_shingles", path.alias("path"))
     crowds, deep = None, []
@@ -200,7 +214,7 @@ def _small_nodes(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     below = deep[0]
     for other in deep[1:]:
         below = below.union(other)
-    return small.union(below.join(points, "point").select("node", "point", "n_shingles", "tokens")), crowds
+    return small.union(below.join(points, "point").select("node", "point", "n_shingles", "marks")), crowds
 
 
 def _crowd() -> Column:
@@ -273,9 +287,9 @@ def _candidates(min_percent: int):
         nodes, points = table["node"].to_numpy(), table["point"].to_numpy()
         sizes = table["n_shingles"].to_numpy()
         roots = table["root"].to_numpy() if "root" in table.column_names else None
-        lists = table["tokens"].combine_chunks()
+        lists = table["marks"].combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        tokens = (lists.flatten().to_numpy() & 0xFFFF).astype(np.uint16).reshape(-1, TREES * LEVELS)
+        marks = lists.flatten().to_numpy().reshape(-1, TREES * LEVELS)
         group, bounds = np.arange(len(points)), group_bounds(nodes)
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
             for i in range(begin, end - 1):
@@ -283,7 +297,7 @@ def _candidates(min_percent: int):
                 if roots is not None:
                     fits &= roots[i + 1 : end] != roots[i]
                 if fits.any():
-                    found = fits & ((tokens[i + 1 : end] == tokens[i]).sum(1) >= least)
+                    found = fits & ((marks[i + 1 : end] == marks[i]).sum(1) >= least)
                     _connect(group[begin:end], i - begin, i - begin + 1 + np.flatnonzero(found))
         names = np.zeros(len(points), np.uint64)
         np.add.at(names, group, mix(points.astype(np.uint64)))

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.near_duplicates import near_duplicates, one_of_each_group
+from kestrel.llm.near_duplicates import _likely_among, near_duplicates, one_of_each_group
 from tests.llm.plain import shingles
 
 
@@ -97,3 +97,11 @@ def test_components_of_a_path(spark, n):
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(100, 100 + n)], "a long, b long")
     got = {r.id: r.root for r in connected_components(edges).collect()}
     assert got == {**{i: 0 for i in range(n + 1)}, 100: 100, 100 + n: 100}
+
+
+def test_masks_keep_every_near_text_and_few_others(spark):
+    texts = spark.range(4000).selectExpr("id AS point", "'text ' || id AS text")
+    near = spark.range(0, 4000, 10).selectExpr("id % 7 AS node", "id AS point")
+    kept = _likely_among(texts, near).collect()
+    assert {r["point"] for r in kept} >= set(range(0, 4000, 10)) and len(kept) < 800
+    assert all(r["text"] == f"text {r['point']}" for r in kept) and len({r["point"] for r in kept}) == len(kept)
